@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mrrkit.functions.expressions import RATE, exact_mean, month_age, month_start, ratio
+from mrrkit.functions.sqltext import CUSTOMERS, REVENUE, age, half_up, int_mean, month
 from mrrkit.sources.tables import distinct_customers
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -169,3 +170,85 @@ def tenure_activation_rate(customers: DataFrame, min_tenure_days: int = 30) -> D
                     "as_of_date", "customers", "activated_customers",
                     ratio("activated_customers", "customers", 4)
                     .cast(RATE).alias("tenure_activation_rate")))
+
+
+# The same metrics as SQL over the stored tables, for cross-checking in DuckDB.
+
+TOTAL_CUSTOMERS_SQL = "SELECT count(DISTINCT customer_id) AS total_customers FROM dim_customers"
+
+ACTIVATED_CUSTOMERS_SQL = (
+    "SELECT count(DISTINCT customer_id) AS activated_customers FROM fact_revenue")
+
+ACTIVATION_RATE_SQL = f"""
+SELECT {half_up('a.n', 't.n', 4)} AS activation_rate
+FROM (SELECT count(DISTINCT customer_id) AS n FROM fact_revenue) a,
+     (SELECT count(DISTINCT customer_id) AS n FROM dim_customers) t
+"""
+
+EARLY_CHURN_RATE_SQL = f"""
+SELECT {half_up('count_if(churn_date <= signup_date + 90)', 'count(*)', 4)} AS early_churn_rate
+FROM {CUSTOMERS}
+"""
+
+AVG_MONTHS_TO_FIRST_REVENUE_SQL = f"""
+SELECT {int_mean('a')} AS avg_months_to_first_revenue
+FROM (SELECT {age('f.first_month', 'c.signup_date')} AS a
+      FROM (SELECT customer_id, min(revenue_date) AS first_month FROM {REVENUE}
+            WHERE customer_id IS NOT NULL GROUP BY customer_id) f
+      JOIN {CUSTOMERS} c USING (customer_id))
+"""
+
+FIRST_SUBSCRIPTION_MONTH_SQL = """
+SELECT customer_id, min(subscription_month) AS first_subscription_month
+FROM dim_subscriptions WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+DAYS_TO_ACTIVATE_SQL = f"""
+SELECT c.customer_id, c.signup_date, c.plan_type, c.monthly_fee, c.acquisition_cost,
+       c.churn_date, f.first_subscription_month,
+       CAST(f.first_subscription_month - c.signup_date AS INTEGER) AS days_to_activate
+FROM {CUSTOMERS} c LEFT JOIN ({FIRST_SUBSCRIPTION_MONTH_SQL}) f
+  ON c.customer_id = f.customer_id
+"""
+
+MONTHS_TO_ACTIVATE_SQL = f"""
+SELECT d.*, {month('d.signup_date')} AS signup_month,
+       {age('d.first_subscription_month', 'd.signup_date')} AS months_to_activate
+FROM ({DAYS_TO_ACTIVATE_SQL}) d
+"""
+
+
+def _describe_sql(source: str, col: str) -> str:
+    return f"""
+SELECT count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50,
+       quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM (SELECT CAST({col} AS DOUBLE) AS v FROM ({source}) WHERE {col} IS NOT NULL)
+"""
+
+
+DAYS_TO_ACTIVATE_SUMMARY_SQL = _describe_sql(DAYS_TO_ACTIVATE_SQL, "days_to_activate")
+MONTHS_TO_ACTIVATE_SUMMARY_SQL = _describe_sql(MONTHS_TO_ACTIVATE_SQL, "months_to_activate")
+
+MONTHS_TO_ACTIVATE_DISTRIBUTION_SQL = f"""
+SELECT months_to_activate, count(*) AS count FROM ({MONTHS_TO_ACTIVATE_SQL})
+WHERE months_to_activate IS NOT NULL GROUP BY months_to_activate
+"""
+
+SUBSCRIPTION_ACTIVATION_RATE_SQL = f"""
+SELECT avg(CASE WHEN first_subscription_month IS NOT NULL THEN 1.0 ELSE 0.0 END)::DOUBLE
+       AS activation_rate
+FROM ({DAYS_TO_ACTIVATE_SQL})
+"""
+
+CHURN_RATE_OVERALL_SQL = f"""
+SELECT count(churn_date) AS churned_customers, count(*) AS total_customers,
+       {half_up('count(churn_date)', 'count(*)', 4)} AS churn_rate
+FROM {CUSTOMERS}
+"""
+
+CHURN_TIMING_DISTRIBUTION_SQL = f"""
+SELECT {age('churn_date')} AS months_to_churn, count(*) AS churned_customers
+FROM {CUSTOMERS} WHERE churn_date IS NOT NULL AND signup_date IS NOT NULL
+GROUP BY 1
+"""

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mrrkit.functions.expressions import MONEY, month_age, month_start, ratio
+from mrrkit.functions.sqltext import CUSTOMERS, REVENUE, age, cents, half_up, month
 from mrrkit.operators.grain import customer_month_revenue
+from mrrkit.operators.grain import CUSTOMER_MONTH_REVENUE_SQL
 from mrrkit.sources.tables import distinct_customers
 
 COHORT_KEYS = ["cohort_month", "months_since_signup"]
@@ -125,3 +127,69 @@ def early_vs_lifetime_value(customers: DataFrame, revenue: DataFrame,
                  .otherwise(F.coalesce(F.sum(early_cell), F.lit(0)))
                  .cast(MONEY).alias("early_revenue"),
                  F.sum("monthly_revenue").cast(MONEY).alias("total_revenue")))
+
+
+# The same metrics as SQL over the stored tables, for cross-checking in DuckDB.
+_CM = f"({CUSTOMER_MONTH_REVENUE_SQL})"
+
+COHORT_SIGNUPS_SQL = f"""
+SELECT {month('signup_date')} AS cohort_month, count(*) AS customer_signed_up
+FROM {CUSTOMERS} GROUP BY 1
+"""
+
+COHORT_ACTIVATED_SQL = f"""
+SELECT {month('signup_date')} AS cohort_month, count(*) AS activated_customers
+FROM {CUSTOMERS} c
+WHERE EXISTS (SELECT 1 FROM fact_revenue r WHERE r.customer_id = c.customer_id)
+GROUP BY 1
+"""
+
+COHORT_ACTIVITY_SQL = f"""
+SELECT cohort_month, months_since_signup, count(DISTINCT customer_id) AS active_customers
+FROM {_CM} GROUP BY 1, 2
+"""
+
+COHORT_RETENTION_SQL = f"""
+SELECT a.cohort_month, a.months_since_signup, a.active_customers,
+       {half_up('a.active_customers', 's.n', 4)} AS retention_rate
+FROM ({COHORT_ACTIVITY_SQL}) a
+JOIN (SELECT {month('signup_date')} AS cohort_month, count(*) AS n FROM {CUSTOMERS}
+      WHERE signup_date IS NOT NULL GROUP BY 1) s ON a.cohort_month = s.cohort_month
+"""
+
+COHORT_REVENUE_RETENTION_SQL = f"""
+WITH cells AS (
+  SELECT cohort_month, months_since_signup,
+         CAST(sum(monthly_revenue) AS DECIMAL(20,2)) AS cohort_revenue
+  FROM {_CM} WHERE cohort_month IS NOT NULL GROUP BY 1, 2)
+SELECT c.cohort_month, c.months_since_signup, c.cohort_revenue,
+       {half_up(cents('c.cohort_revenue'), cents('b.cohort_revenue'), 4, 2, 2)}
+         AS revenue_retention_rate
+FROM cells c JOIN cells b
+  ON b.cohort_month = c.cohort_month AND b.months_since_signup = 0
+"""
+
+RETENTION_BY_PLAN_SQL = f"""
+WITH active AS (
+  SELECT c.plan_type, m.cohort_month, m.months_since_signup, count(*) AS active_customers
+  FROM {_CM} m JOIN {CUSTOMERS} c ON m.customer_id = c.customer_id
+  WHERE m.cohort_month IS NOT NULL GROUP BY ALL),
+sizes AS (
+  SELECT plan_type, {month('signup_date')} AS cohort_month, count(*) AS n
+  FROM {CUSTOMERS} WHERE signup_date IS NOT NULL GROUP BY ALL)
+SELECT a.plan_type, a.cohort_month, a.months_since_signup, a.active_customers,
+       {half_up('a.active_customers', 's.n', 4)} AS retention_rate
+FROM active a JOIN sizes s
+  ON a.cohort_month = s.cohort_month AND a.plan_type IS NOT DISTINCT FROM s.plan_type
+"""
+
+EARLY_VS_LIFETIME_VALUE_SQL = f"""
+SELECT r.customer_id,
+       CAST(CASE WHEN c.signup_date IS NULL THEN NULL
+            ELSE coalesce(sum(r.amount) FILTER (
+                   WHERE {age('r.revenue_date', 'c.signup_date')} BETWEEN 0 AND 2), 0)
+            END AS DECIMAL(20,2)) AS early_revenue,
+       CAST(sum(r.amount) AS DECIMAL(20,2)) AS total_revenue
+FROM {REVENUE} r JOIN {CUSTOMERS} c ON r.customer_id = c.customer_id
+GROUP BY r.customer_id, c.signup_date
+"""

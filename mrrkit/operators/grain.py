@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mrrkit.functions.expressions import MONEY, month_age, month_start, ratio
+from mrrkit.functions.sqltext import CUSTOMERS, REVENUE, age, money_mean, month
 from mrrkit.sources.tables import distinct_customers
 
 
@@ -76,3 +77,20 @@ def customer_month_revenue(customers: DataFrame, revenue: DataFrame) -> DataFram
                     "revenue")
             .groupBy("customer_id", "cohort_month", "months_since_signup")
             .agg(F.sum("revenue").cast(MONEY).alias("monthly_revenue")))
+
+
+# The same grains as SQL over the stored tables, for cross-checking in DuckDB.
+CUSTOMER_MONTH_REVENUE_SQL = f"""
+SELECT r.customer_id, {month('c.signup_date')} AS cohort_month,
+       {age('r.revenue_date', 'c.signup_date')} AS months_since_signup,
+       CAST(sum(r.amount) AS DECIMAL(20,2)) AS monthly_revenue
+FROM {REVENUE} r JOIN {CUSTOMERS} c ON r.customer_id = c.customer_id
+GROUP BY ALL
+"""
+
+CUSTOMER_VALUE_SQL = f"""
+SELECT customer_id, count(DISTINCT revenue_date) AS active_months,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS total_revenue,
+       {money_mean('amount')} AS avg_monthly_revenue
+FROM {REVENUE} GROUP BY customer_id
+"""

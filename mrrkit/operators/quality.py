@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mrrkit.functions.expressions import month_start
+from mrrkit.functions.sqltext import REVENUE, month
+from mrrkit.sources.tables import CUSTOMERS_SCHEMA, REVENUE_SCHEMA, SUBSCRIPTIONS_SCHEMA
 
 REVENUE_LINE_COLUMNS = ["subscription_id", "customer_id", "revenue_date",
                         "revenue_type", "monthly_fee", "amount"]
@@ -155,3 +157,78 @@ def table_profile(customers: DataFrame, subscriptions: DataFrame,
                   [table_profile_of("dim_customers", customers),
                    table_profile_of("dim_subscriptions", subscriptions),
                    table_profile_of("fact_revenue", revenue)])
+
+
+# The same audits as SQL over the stored tables, for cross-checking in DuckDB.
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'customers' AS table_name, count(*) AS row_count FROM dim_customers
+UNION ALL SELECT 'subscriptions', count(*) FROM dim_subscriptions
+UNION ALL SELECT 'revenue', count(*) FROM fact_revenue
+"""
+
+MISSING_SIGNUP_COUNT_SQL = (
+    "SELECT count(*) AS row_count FROM dim_customers WHERE signup_date IS NULL")
+
+MISSING_AMOUNT_COUNT_SQL = """
+SELECT count(*) AS row_count FROM fact_revenue
+WHERE revenue_type = 'subscription' AND amount IS NULL
+"""
+
+ORPHAN_REVENUE_COUNT_SQL = """
+SELECT count(*) AS row_count FROM fact_revenue r
+WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = r.customer_id)
+"""
+
+PREVIEW_REVENUE_SQL = "SELECT * FROM fact_revenue ORDER BY revenue_id LIMIT 5"
+
+FIRST_REVENUE_MONTHS_SQL = f"""
+SELECT DISTINCT {month('revenue_date')} AS revenue_date FROM fact_revenue
+WHERE revenue_date IS NOT NULL ORDER BY 1 LIMIT 10
+"""
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
+    f"'{f.dataType.simpleString()}' AS data_type, count({f.name}) AS non_null_count, "
+    f"count(*) AS row_count FROM {table}"
+    for table, schema in (("dim_customers", CUSTOMERS_SCHEMA),
+                          ("dim_subscriptions", SUBSCRIPTIONS_SCHEMA),
+                          ("fact_revenue", REVENUE_SCHEMA))
+    for f in schema.fields)
+
+KEY_VIOLATIONS_SQL = """
+SELECT 'customers' AS table_name, CAST(customer_id AS VARCHAR) AS key_value,
+       count(*) AS row_count
+FROM dim_customers GROUP BY customer_id HAVING count(*) > 1 OR customer_id IS NULL
+UNION ALL
+SELECT 'subscriptions', subscription_id, count(*)
+FROM dim_subscriptions GROUP BY subscription_id
+HAVING count(*) > 1 OR subscription_id IS NULL
+"""
+
+DUPLICATE_REVENUE_ROWS_SQL = """
+SELECT subscription_id, customer_id, revenue_date, revenue_type, monthly_fee, amount,
+       count(*) AS copies, min(revenue_id) AS min_revenue_id
+FROM fact_revenue GROUP BY ALL HAVING count(*) >= 2
+"""
+
+FOREIGN_KEY_VIOLATIONS_SQL = """
+SELECT 'subscriptions.customer_id' AS relation, count(*) AS row_count
+FROM dim_subscriptions s WHERE s.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = s.customer_id)
+UNION ALL
+SELECT 'revenue.customer_id', count(*) FROM fact_revenue r WHERE r.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = r.customer_id)
+UNION ALL
+SELECT 'revenue.subscription_id', count(*) FROM fact_revenue r
+WHERE r.subscription_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_subscriptions s WHERE s.subscription_id = r.subscription_id)
+"""
+
+UNBILLED_SUBSCRIPTION_MONTHS_SQL = f"""
+SELECT s.subscription_id, s.customer_id, s.subscription_month, s.monthly_fee
+FROM dim_subscriptions s
+WHERE NOT EXISTS (SELECT 1 FROM fact_revenue r WHERE r.customer_id = s.customer_id
+                  AND {month('r.revenue_date')} = s.subscription_month)
+"""
+
+NORMALIZE_REVENUE_MONTH_SQL = f"SELECT * FROM {REVENUE}"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrkit.functions.expressions import MONEY, exact_mean, ratio
+from mrrkit.functions.sqltext import CUSTOMERS, REVENUE, cents, half_up, int_mean, money_mean
 from mrrkit.operators.grain import (customer_totals, customer_value,
                                     revenue_customer_months)
 from mrrkit.sources.tables import distinct_customers
@@ -152,3 +153,80 @@ def avg_active_months_by_plan(customers: DataFrame, revenue: DataFrame) -> DataF
             .agg(F.count(F.lit(1)).alias("customers"),
                  exact_mean("active_months", 2).alias("avg_active_months"))
             .orderBy(F.desc("avg_active_months"), "plan_type"))
+
+
+# The same metrics as SQL over the stored tables, for cross-checking in DuckDB.
+_TOTALS = f"(SELECT customer_id, sum(amount) AS total FROM {REVENUE} GROUP BY customer_id)"
+
+MRR_SQL = f"""
+SELECT revenue_date, CAST(sum(amount) AS DECIMAL(20,2)) AS mrr FROM {REVENUE} GROUP BY 1
+"""
+
+ARPU_SQL = f"""
+SELECT revenue_date,
+       {half_up(f"sum({cents('amount')})", 'count(DISTINCT customer_id)', 2, 2)} AS arpu
+FROM {REVENUE} GROUP BY 1
+"""
+
+AVG_REVENUE_PER_RECORD_SQL = f"""
+SELECT {money_mean('amount')} AS avg_monthly_revenue_per_customer FROM fact_revenue
+"""
+
+AVG_ACTIVE_MONTHS_SQL = f"""
+SELECT {int_mean('m')} AS avg_active_months
+FROM (SELECT customer_id, count(DISTINCT revenue_date) AS m FROM {REVENUE} GROUP BY 1)
+"""
+
+AVG_ACTIVE_MONTHS_BY_PLAN_SQL = f"""
+SELECT c.plan_type, count(*) AS customers, {int_mean('x.m')} AS avg_active_months
+FROM (SELECT customer_id, count(DISTINCT revenue_date) AS m FROM {REVENUE}
+      WHERE customer_id IS NOT NULL GROUP BY 1) x
+JOIN {CUSTOMERS} c ON x.customer_id = c.customer_id
+GROUP BY c.plan_type
+"""
+
+REVENUE_BY_PLAN_SQL = f"""
+SELECT c.plan_type, CAST(sum(r.amount) AS DECIMAL(20,2)) AS total_revenue,
+       {money_mean('r.amount')} AS avg_monthly_revenue
+FROM {REVENUE} r JOIN {CUSTOMERS} c ON r.customer_id = c.customer_id
+GROUP BY c.plan_type
+"""
+
+LTV_BY_PLAN_SQL = f"""
+SELECT c.plan_type, {money_mean('t.total')} AS avg_ltv
+FROM {_TOTALS} t JOIN {CUSTOMERS} c ON t.customer_id = c.customer_id
+GROUP BY c.plan_type
+"""
+
+LTV_TO_ACQUISITION_COST_BY_PLAN_SQL = f"""
+SELECT plan_type, avg_ltv, avg_acquisition_cost,
+       {half_up(cents('avg_ltv'), cents('avg_acquisition_cost'), 4, 2, 2)} AS ltv_to_cac
+FROM (SELECT c.plan_type, {money_mean('t.total')} AS avg_ltv,
+             {money_mean('c.acquisition_cost')} AS avg_acquisition_cost
+      FROM {_TOTALS} t JOIN {CUSTOMERS} c ON t.customer_id = c.customer_id
+      GROUP BY c.plan_type)
+"""
+
+MRR_BY_PLAN_SQL = f"""
+SELECT r.revenue_date, c.plan_type, CAST(sum(r.amount) AS DECIMAL(20,2)) AS mrr
+FROM {REVENUE} r JOIN {CUSTOMERS} c ON r.customer_id = c.customer_id
+GROUP BY ALL
+"""
+
+MRR_GROWTH_SQL = f"""
+WITH m AS ({MRR_SQL})
+SELECT m.revenue_date, m.mrr, p.mrr AS previous_mrr,
+       {half_up(cents('m.mrr - p.mrr'), cents('p.mrr'), 4, 2, 2)} AS mrr_growth_rate
+FROM m LEFT JOIN m p ON p.revenue_date = CAST(m.revenue_date - INTERVAL 1 MONTH AS DATE)
+WHERE m.revenue_date IS NOT NULL
+"""
+
+TOP_REVENUE_CUSTOMERS_SQL = f"""
+WITH t AS (SELECT customer_id, CAST(sum(amount) AS DECIMAL(20,2)) AS total
+           FROM {REVENUE} WHERE customer_id IS NOT NULL GROUP BY 1
+           HAVING sum(amount) IS NOT NULL)
+SELECT customer_id, total AS total_revenue,
+       rank() OVER (ORDER BY total DESC) AS revenue_rank
+FROM t
+WHERE total >= (SELECT min(total) FROM (SELECT total FROM t ORDER BY total DESC LIMIT 10))
+"""

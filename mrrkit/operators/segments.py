@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from mrrkit.functions.expressions import (MONEY, REGULAR_USER, exact_mean, ratio,
                                           segment_label)
+from mrrkit.functions.sqltext import REVENUE, cents, half_up, int_mean, money_mean
 from mrrkit.operators.grain import (customer_month_revenue, customer_totals,
                                     customer_value)
+from mrrkit.operators.grain import CUSTOMER_MONTH_REVENUE_SQL, CUSTOMER_VALUE_SQL
 from mrrkit.sources.tables import distinct_customers
 
 # Number of value bands per refinement level of the k-th largest search.
@@ -214,6 +216,80 @@ def segment_early_revenue(revenue: DataFrame, months: int = 2,
             .orderBy("user_segment"))
 
 
+# The same metrics as SQL over the stored tables, for cross-checking in DuckDB.
+# Here the cutoff is stated by its definition: the smallest total in the first
+# NTILE(5) bucket of totals in descending order.
+_TOTALS = f"(SELECT customer_id, sum(amount) AS total FROM {REVENUE} GROUP BY customer_id)"
+
+POWER_USER_CUTOFF_SQL = f"""
+SELECT CAST(min(total) FILTER (WHERE bucket = 1) AS DECIMAL(20,2)) AS revenue_80th_percentile
+FROM (SELECT total, ntile(5) OVER (ORDER BY total DESC NULLS LAST) AS bucket FROM {_TOTALS})
+"""
+
+_SEGMENTS = f"""
+SELECT t.customer_id, t.total,
+       CASE WHEN t.total >= k.revenue_80th_percentile THEN 'Power User'
+            ELSE 'Regular User' END AS user_segment
+FROM {_TOTALS} t, ({POWER_USER_CUTOFF_SQL}) k
+"""
+
+CUSTOMER_SEGMENTS_SQL = f"SELECT customer_id, user_segment FROM ({_SEGMENTS})"
+
+CUSTOMER_VALUE_SEGMENTS_SQL = f"""
+SELECT v.*, s.user_segment
+FROM ({CUSTOMER_VALUE_SQL}) v JOIN ({_SEGMENTS}) s
+  ON v.customer_id IS NOT DISTINCT FROM s.customer_id
+"""
+
+SEGMENT_REVENUE_SHARE_SQL = f"""
+SELECT user_segment, count(*) AS users,
+       CAST(sum(total) AS DECIMAL(20,2)) AS segment_revenue,
+       {half_up(cents('sum(total)'), cents('sum(sum(total)) OVER ()'), 4, 2, 2)}
+         AS revenue_contribution_pct
+FROM ({_SEGMENTS}) GROUP BY user_segment
+"""
+
+SEGMENT_PROFILE_SQL = f"""
+SELECT user_segment, count(*) AS users,
+       {int_mean('active_months')} AS avg_active_months,
+       {money_mean('avg_monthly_revenue')} AS avg_monthly_revenue,
+       {money_mean('total_revenue')} AS avg_lifetime_revenue
+FROM ({CUSTOMER_VALUE_SEGMENTS_SQL}) GROUP BY user_segment
+"""
+
+SEGMENT_PLAN_MIX_SQL = f"""
+SELECT c.plan_type, s.user_segment, count(DISTINCT s.customer_id) AS users
+FROM ({_SEGMENTS}) s JOIN (SELECT DISTINCT * FROM dim_customers) c
+  ON s.customer_id = c.customer_id
+GROUP BY ALL
+"""
+
+SEGMENT_LTV_CURVE_SQL = f"""
+WITH cm AS (
+  SELECT *, sum(monthly_revenue) OVER (
+           PARTITION BY customer_id, months_since_signup IS NULL
+           ORDER BY months_since_signup
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+  FROM ({CUSTOMER_MONTH_REVENUE_SQL}))
+SELECT s.user_segment, cm.months_since_signup, {money_mean('cm.running')} AS avg_ltv
+FROM cm JOIN ({_SEGMENTS}) s ON cm.customer_id = s.customer_id
+GROUP BY ALL
+"""
+
+SEGMENT_EARLY_REVENUE_SQL = f"""
+WITH r AS {REVENUE},
+start AS (SELECT min(revenue_date) AS d FROM r),
+early AS (
+  SELECT customer_id, sum(amount) AS early FROM r, start
+  WHERE customer_id IS NOT NULL
+    AND revenue_date BETWEEN start.d AND CAST(start.d + INTERVAL 2 MONTH AS DATE)
+  GROUP BY customer_id)
+SELECT s.user_segment, {money_mean('e.early')} AS avg_early_revenue
+FROM early e JOIN ({_SEGMENTS}) s ON e.customer_id = s.customer_id
+GROUP BY s.user_segment
+"""
+
+
 __all__ = ["BANDS", "REGULAR_USER", "kth_largest", "cutoff_from_totals",
            "power_user_cutoff", "customer_segments", "customer_value_segments",
            "segment_revenue_share", "segment_profile", "segment_plan_mix",
