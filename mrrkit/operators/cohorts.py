@@ -193,3 +193,12 @@ SELECT r.customer_id,
 FROM {REVENUE} r JOIN {CUSTOMERS} c ON r.customer_id = c.customer_id
 GROUP BY r.customer_id, c.signup_date
 """
+
+
+def cohort_retention_from_timeline(customers: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Cohort retention from an already computed customer-month timeline."""
+    activity = (timeline.groupBy(*COHORT_KEYS)
+                .agg(F.count(F.lit(1)).alias("active_customers")))
+    return (activity.join(F.broadcast(_cohort_sizes(customers)), "cohort_month")
+            .select(*COHORT_KEYS, "active_customers",
+                    ratio("active_customers", "cohort_size", 4).alias("retention_rate")))

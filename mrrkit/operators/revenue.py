@@ -230,3 +230,22 @@ SELECT customer_id, total AS total_revenue,
 FROM t
 WHERE total >= (SELECT min(total) FROM (SELECT total FROM t ORDER BY total DESC LIMIT 10))
 """
+
+
+def late_revenue_restatement(revenue: DataFrame, added: DataFrame) -> DataFrame:
+    """Months whose MRR changes when ``added`` rows join the ledger.
+
+    Only months with added rows can change, so the ledger is reduced once to
+    monthly totals and joined with the (much smaller) totals of the added rows;
+    a month missing on one side counts as NULL there.
+    """
+    old = revenue.groupBy("revenue_date").agg(F.sum("amount").cast(MONEY).alias("old_mrr"))
+    delta = (added.groupBy("revenue_date")
+             .agg(F.sum("amount").alias("added"), F.count(F.lit(1)).alias("new_rows")))
+    joined = delta.join(old, delta["revenue_date"].eqNullSafe(old["revenue_date"]), "left")
+    new_mrr = (F.when(F.col("old_mrr").isNull() & F.col("added").isNull(), F.lit(None))
+               .otherwise(F.coalesce("old_mrr", F.lit(0)) + F.coalesce("added", F.lit(0))))
+    return (joined.select(delta["revenue_date"], "old_mrr",
+                          new_mrr.cast(MONEY).alias("new_mrr"), "new_rows")
+            .where(~F.col("old_mrr").eqNullSafe(F.col("new_mrr")))
+            .orderBy("revenue_date"))
