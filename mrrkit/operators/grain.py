@@ -69,14 +69,20 @@ def customer_month_revenue(customers: DataFrame, revenue: DataFrame) -> DataFram
           .groupBy("customer_id", "revenue_date")
           .agg(F.sum("amount").alias("revenue")))
     signups = distinct_customers(customers).select("customer_id", "signup_date")
-    joined = cm.join(signups, "customer_id")
-    return (joined
-            .select("customer_id",
-                    month_start("signup_date").alias("cohort_month"),
-                    month_age("revenue_date").alias("months_since_signup"),
-                    "revenue")
-            .groupBy("customer_id", "cohort_month", "months_since_signup")
-            .agg(F.sum("revenue").cast(MONEY).alias("monthly_revenue")))
+    timeline = (cm.join(signups, "customer_id")
+                .select("customer_id",
+                        month_start("signup_date").alias("cohort_month"),
+                        month_age("revenue_date").alias("months_since_signup"),
+                        F.col("revenue").cast(MONEY).alias("monthly_revenue")))
+    # With both dates known, the age is one-to-one with the revenue month, so
+    # the customer-month rows are already the answer.  Only rows with an
+    # unknown age (no signup or no revenue date) collapse into one row per
+    # customer, which needs a second -- small -- aggregation.
+    known = F.col("months_since_signup").isNotNull()
+    collapsed = (timeline.where(~known)
+                 .groupBy("customer_id", "cohort_month", "months_since_signup")
+                 .agg(F.sum("monthly_revenue").cast(MONEY).alias("monthly_revenue")))
+    return timeline.where(known).unionByName(collapsed)
 
 
 # The same grains as SQL over the stored tables, for cross-checking in DuckDB.

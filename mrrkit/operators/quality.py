@@ -78,16 +78,22 @@ def foreign_key_violations(customers: DataFrame, subscriptions: DataFrame,
     return reduce(DataFrame.unionByName, parts)
 
 
+def primary_key_violations(df: DataFrame, key: str) -> DataFrame:
+    """Key values that occur more than once, plus the NULL key if present."""
+    return (_rows_per_key(df, key)
+            .where((F.col("n") > 1) | F.col(key).isNull())
+            .select(key, F.col("n").alias("row_count")))
+
+
 def key_violations(customers: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Primary-key values that repeat, plus one row per table for NULL keys."""
     parts = []
     for name, df, key in (("customers", customers, "customer_id"),
                           ("subscriptions", subscriptions, "subscription_id")):
-        parts.append(_rows_per_key(df, key)
-                     .where((F.col("n") > 1) | F.col(key).isNull())
+        parts.append(primary_key_violations(df, key)
                      .select(F.lit(name).alias("table_name"),
                              F.col(key).cast("string").alias("key_value"),
-                             F.col("n").alias("row_count")))
+                             "row_count"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -101,3 +101,19 @@ def distinct_customers(customers: DataFrame) -> DataFrame:
     joins on ``customer_id`` downstream reuse.
     """
     return customers.dropDuplicates(["customer_id"])
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns (e.g. correct misspelt names of a delivered file)."""
+    return df.withColumnsRenamed(mapping)
+
+
+def assign_revenue_id(df: DataFrame, column: str = "revenue_id") -> DataFrame:
+    """Give every row a unique 64-bit id without a shuffle or a global sort.
+
+    Ids are unique and increase within each input partition, but are not
+    consecutive; no metric reads them beyond uniqueness.  Landed lines carry
+    their own ``record_id``, which the loaders use instead.
+    """
+    from pyspark.sql import functions as F
+    return df.select(F.monotonically_increasing_id().alias(column), *df.columns)
