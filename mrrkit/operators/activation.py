@@ -252,3 +252,19 @@ SELECT {age('churn_date')} AS months_to_churn, count(*) AS churned_customers
 FROM {CUSTOMERS} WHERE churn_date IS NOT NULL AND signup_date IS NOT NULL
 GROUP BY 1
 """
+
+
+def churn_by_plan(customers: DataFrame) -> DataFrame:
+    """Churned customers over all customers per plan (exact text), 4 places."""
+    return (distinct_customers(customers).groupBy("plan_type")
+            .agg(F.count("churn_date").alias("churned_customers"),
+                 F.count(F.lit(1)).alias("total_customers"))
+            .withColumn("churn_rate", ratio("churned_customers", "total_customers", 4))
+            .orderBy("plan_type"))
+
+
+CHURN_BY_PLAN_SQL = f"""
+SELECT plan_type, count(churn_date) AS churned_customers, count(*) AS total_customers,
+       {half_up('count(churn_date)', 'count(*)', 4)} AS churn_rate
+FROM {CUSTOMERS} GROUP BY plan_type
+"""

@@ -202,3 +202,35 @@ def cohort_retention_from_timeline(customers: DataFrame, timeline: DataFrame) ->
     return (activity.join(F.broadcast(_cohort_sizes(customers)), "cohort_month")
             .select(*COHORT_KEYS, "active_customers",
                     ratio("active_customers", "cohort_size", 4).alias("retention_rate")))
+
+
+def cohort_ltv_curve(customers: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Mean running revenue total per customer by cohort and months since signup.
+
+    The cohort form of the segment LTV curve: only customers with a row at an
+    age are averaged there.  NULL cohorts are left out.
+    """
+    from pyspark.sql import Window
+    running = (Window.partitionBy("customer_id").orderBy("months_since_signup")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    timeline = (customer_month_revenue(customers, revenue)
+                .where(F.col("cohort_month").isNotNull()
+                       & F.col("months_since_signup").isNotNull()))
+    return (timeline.withColumn("running_total", F.sum("monthly_revenue").over(running))
+            .groupBy(*COHORT_KEYS)
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.sum("running_total").cast(MONEY).alias("cumulative_revenue"),
+                 ratio(F.sum("running_total"), F.count("running_total"), 2).alias("avg_ltv"))
+            .orderBy(*COHORT_KEYS))
+
+
+COHORT_LTV_CURVE_SQL = f"""
+WITH t AS (
+  SELECT *, sum(monthly_revenue) OVER (PARTITION BY customer_id ORDER BY months_since_signup
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+  FROM {_CM} WHERE cohort_month IS NOT NULL AND months_since_signup IS NOT NULL)
+SELECT cohort_month, months_since_signup, count(*) AS customers,
+       CAST(sum(running) AS DECIMAL(20,2)) AS cumulative_revenue,
+       {half_up(f"sum({cents('running')})", 'count(running)', 2, 2)} AS avg_ltv
+FROM t GROUP BY 1, 2
+"""

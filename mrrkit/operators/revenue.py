@@ -249,3 +249,92 @@ def late_revenue_restatement(revenue: DataFrame, added: DataFrame) -> DataFrame:
                           new_mrr.cast(MONEY).alias("new_mrr"), "new_rows")
             .where(~F.col("old_mrr").eqNullSafe(F.col("new_mrr")))
             .orderBy("revenue_date"))
+
+
+def mrr_movements(revenue: DataFrame) -> DataFrame:
+    """The MRR bridge: how each month's recurring revenue moved from the last.
+
+    Per known customer and month, revenue is the sum of its amounts (NULL
+    amounts count as 0).  Comparing each customer with the calendar month
+    before: ``new_mrr`` from customers in their first month, ``reactivation_mrr``
+    from customers back after a gap, ``expansion_mrr`` / ``contraction_mrr``
+    from increases / decreases of paying customers, and ``churned_mrr`` from
+    customers who paid last month but not this one (months after the ledger's
+    last month are not reported).  Law: ``mrr - previous_mrr = new +
+    reactivation + expansion - contraction - churned``.
+
+    The shifted copy of the customer-month grain joins on (customer, month),
+    so the hot account is spread over its months rather than one task.
+    """
+    cm = (revenue.where(F.col("customer_id").isNotNull() & F.col("revenue_date").isNotNull())
+          .groupBy("customer_id", "revenue_date")
+          .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("cur")))
+    first = cm.groupBy("customer_id").agg(F.min("revenue_date").alias("first_month"))
+    last_month = cm.agg(F.max("revenue_date").alias("last_month"))
+    shifted = cm.select("customer_id", F.add_months("revenue_date", 1).alias("revenue_date"),
+                        F.col("cur").alias("prev"))
+    pairs = (cm.join(shifted, ["customer_id", "revenue_date"], "full_outer")
+             .join(first, "customer_id")
+             .crossJoin(F.broadcast(last_month))
+             .where(F.col("revenue_date") <= F.col("last_month")))
+    cur, prev = F.col("cur"), F.col("prev")
+    both = cur.isNotNull() & prev.isNotNull()
+
+    def total(cond, value):
+        return F.coalesce(F.sum(F.when(cond, value)), F.lit(0)).cast(MONEY)
+
+    return (pairs.groupBy("revenue_date")
+            .agg(total(cur.isNotNull(), cur).alias("mrr"),
+                 total(prev.isNotNull(), prev).alias("previous_mrr"),
+                 total(F.col("revenue_date") == F.col("first_month"), cur).alias("new_mrr"),
+                 total(prev.isNull() & (F.col("revenue_date") > F.col("first_month")),
+                       cur).alias("reactivation_mrr"),
+                 total(both & (cur > prev), cur - prev).alias("expansion_mrr"),
+                 total(both & (cur < prev), prev - cur).alias("contraction_mrr"),
+                 total(cur.isNull(), prev).alias("churned_mrr"))
+            .orderBy("revenue_date"))
+
+
+def revenue_type_mix(revenue: DataFrame) -> DataFrame:
+    """Revenue and rows per month and revenue type, types trimmed and lower-cased
+    so that spelling variants of one type fall together (NULL stays NULL)."""
+    kind = F.lower(F.trim(F.col("revenue_type")))
+    return (revenue.groupBy("revenue_date", kind.alias("revenue_type"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.sum("amount").cast(MONEY).alias("revenue"))
+            .orderBy("revenue_date", "revenue_type"))
+
+
+MRR_MOVEMENTS_SQL = f"""
+WITH cm AS (SELECT customer_id, revenue_date, coalesce(sum(amount), 0) AS cur
+            FROM {REVENUE} WHERE customer_id IS NOT NULL AND revenue_date IS NOT NULL
+            GROUP BY 1, 2),
+first AS (SELECT customer_id, min(revenue_date) AS first_month FROM cm GROUP BY 1),
+pairs AS (
+  SELECT coalesce(a.customer_id, b.customer_id) AS customer_id,
+         coalesce(a.revenue_date, CAST(b.revenue_date + INTERVAL 1 MONTH AS DATE)) AS m,
+         a.cur, b.cur AS prev
+  FROM cm a FULL OUTER JOIN cm b
+    ON a.customer_id = b.customer_id
+   AND a.revenue_date = CAST(b.revenue_date + INTERVAL 1 MONTH AS DATE))
+SELECT m AS revenue_date,
+       CAST(coalesce(sum(cur), 0) AS DECIMAL(20,2)) AS mrr,
+       CAST(coalesce(sum(prev), 0) AS DECIMAL(20,2)) AS previous_mrr,
+       CAST(coalesce(sum(cur) FILTER (WHERE m = f.first_month), 0) AS DECIMAL(20,2)) AS new_mrr,
+       CAST(coalesce(sum(cur) FILTER (WHERE prev IS NULL AND m > f.first_month), 0)
+            AS DECIMAL(20,2)) AS reactivation_mrr,
+       CAST(coalesce(sum(cur - prev) FILTER (WHERE cur > prev), 0) AS DECIMAL(20,2))
+         AS expansion_mrr,
+       CAST(coalesce(sum(prev - cur) FILTER (WHERE cur < prev), 0) AS DECIMAL(20,2))
+         AS contraction_mrr,
+       CAST(coalesce(sum(prev) FILTER (WHERE cur IS NULL), 0) AS DECIMAL(20,2)) AS churned_mrr
+FROM pairs p JOIN first f USING (customer_id)
+WHERE m <= (SELECT max(revenue_date) FROM cm)
+GROUP BY m
+"""
+
+REVENUE_TYPE_MIX_SQL = f"""
+SELECT revenue_date, lower(trim(revenue_type)) AS revenue_type, count(*) AS rows,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS revenue
+FROM {REVENUE} GROUP BY 1, 2
+"""

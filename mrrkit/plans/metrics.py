@@ -284,3 +284,21 @@ def unbilled_subscription_months(spark: SparkSession, data_dir: str) -> DataFram
 
 def normalize_revenue_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return _revenue(spark, data_dir)
+
+
+# Further reports
+
+def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.mrr_movements(_revenue(spark, data_dir))
+
+
+def revenue_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.revenue_type_mix(_revenue(spark, data_dir))
+
+
+def churn_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activation.churn_by_plan(read_customers(spark, data_dir))
+
+
+def cohort_ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_ltv_curve(read_customers(spark, data_dir), _revenue(spark, data_dir))

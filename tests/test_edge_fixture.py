@@ -127,3 +127,11 @@ def test_segments(c, r):
 def test_customer_value_grand_total_matches_mrr(r):
     total = sum(row.total_revenue or 0 for row in grain.customer_value(r).collect())
     assert total == sum(row.mrr or 0 for row in revenue.mrr(r).collect())
+
+
+def test_mrr_bridge_law(spark, small_dir):
+    from mrrkit.plans import metrics
+    for row in metrics.mrr_movements(spark, small_dir).collect():
+        moved = (row.new_mrr + row.reactivation_mrr + row.expansion_mrr
+                 - row.contraction_mrr - row.churned_mrr)
+        assert row.mrr - row.previous_mrr == moved, row
