@@ -51,32 +51,34 @@ def _pick(histogram: DataFrame, key: str, rank_col: str) -> DataFrame:
             .select(key, (F.col(rank_col) - F.col("above")).alias("rank_in")))
 
 
-def kth_largest(values: DataFrame, col: str, k: DataFrame) -> DataFrame:
+def kth_largest(values: DataFrame, col: str, k: Column) -> DataFrame:
     """Exact ``k``-th largest non-NULL value of ``values[col]``, equal values
     counted separately; one row with column ``kth`` (NULL without values).
 
-    ``k`` is a one-row DataFrame with a column ``k`` (already capped at the
-    number of non-NULL values).  Two levels of value bands narrow the search:
-    count values per band, find the band holding rank ``k`` with a running
-    count over at most ``BANDS`` band rows, then repeat inside that band.  The
-    last step ranks the distinct values of one band of width range / BANDS^2.
-    Every pass over ``values`` is a partial aggregation, and the one-row
+    ``k`` is an aggregate expression over ``values`` (for example built from
+    ``count``), capped here at the number of non-NULL values.  Two levels of
+    value bands narrow the search: count values per band, find the band
+    holding rank ``k`` with a running count over at most ``BANDS`` band rows,
+    then repeat inside that band.  The last step ranks the distinct values of
+    one band of width range / BANDS^2.  Every pass over ``values`` is a
+    partial aggregation reusing the same input shuffle, and the one-row
     frames travel as broadcasts.
     """
-    v = values.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
-    stats = (v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-             .crossJoin(k)
-             .withColumn("w1", (F.col("hi") - F.col("lo")) / BANDS))
-    stats = F.broadcast(stats)
+    src = values.select(F.col(col).alias("v"))
+    stats = F.broadcast(
+        src.agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
+                F.least(k, F.count("v")).alias("k"))
+        .withColumn("w1", (F.col("hi") - F.col("lo")) / BANDS))
+    v = src.where(F.col("v").isNotNull())
 
     b1 = (v.crossJoin(stats)
           .groupBy(_band(F.col("v"), F.col("lo"), F.col("w1")).alias("b1"), "k")
           .agg(F.count(F.lit(1)).alias("n")))
     pick1 = _pick(b1, "b1", "k").withColumnRenamed("rank_in", "k2")
-    level2 = (stats.crossJoin(pick1)
-              .withColumn("lo2", F.col("lo") + F.col("b1") * F.col("w1"))
-              .withColumn("w2", F.col("w1") / BANDS))
-    level2 = F.broadcast(level2)
+    level2 = F.broadcast(
+        stats.crossJoin(pick1)
+        .withColumn("lo2", F.col("lo") + F.col("b1") * F.col("w1"))
+        .withColumn("w2", F.col("w1") / BANDS))
 
     in_b1 = (v.crossJoin(level2)
              .where(_band(F.col("v"), F.col("lo"), F.col("w1")) == F.col("b1")))
@@ -89,8 +91,9 @@ def kth_largest(values: DataFrame, col: str, k: DataFrame) -> DataFrame:
     b3 = in_b2.groupBy("v", "k3").agg(F.count(F.lit(1)).alias("n"))
     pick3 = _pick(b3, "v", "k3")
 
-    # ``k`` always has one row; the left join turns "no values" into NULL.
-    return (k.join(F.broadcast(pick3.select(F.col("v").alias("kth"))), how="left")
+    # ``stats`` always has one row; the left join turns "no values" into NULL.
+    return (stats.select("k").join(F.broadcast(pick3.select(F.col("v").alias("kth"))),
+                                   how="left")
             .select("kth"))
 
 
@@ -101,9 +104,7 @@ def cutoff_from_totals(totals: DataFrame, buckets: int = 5) -> DataFrame:
     ``k = ceil(n / buckets)`` capped at the number of non-NULL totals, so with
     fewer non-NULL totals than ``k`` the smallest of them is the cutoff.
     """
-    k = totals.agg(
-        F.least(F.expr(f"(count(1) + {buckets - 1}) div {buckets}"),
-                F.count("total")).alias("k"))
+    k = F.expr(f"(count(1) + {buckets - 1}) div {buckets}")
     return (kth_largest(totals, "total", k)
             .select(F.col("kth").cast(MONEY).alias("revenue_80th_percentile")))
 
