@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mrrkit.functions.frames import attach_row
 from mrrkit.functions.expressions import RATE, exact_mean, month_age, month_start, ratio
 from mrrkit.functions.sqltext import CUSTOMERS, REVENUE, age, half_up, int_mean, month
 from mrrkit.sources.tables import distinct_customers
@@ -28,7 +29,7 @@ def activation_rate(customers: DataFrame, revenue: DataFrame) -> DataFrame:
     There is deliberately no join: revenue of ids missing from the customer
     table still counts, so the rate can exceed 1.
     """
-    both = total_customers(customers).crossJoin(activated_customers(revenue))
+    both = attach_row(total_customers(customers), activated_customers(revenue))
     return both.select(ratio("activated_customers", "total_customers", 4)
                        .alias("activation_rate"))
 
@@ -162,7 +163,7 @@ def tenure_activation_rate(customers: DataFrame, min_tenure_days: int = 30) -> D
     as_of = dc.agg(F.greatest(F.max("signup_date"), F.max("churn_date"))
                    .alias("as_of_date"))
     tenure = F.datediff(F.coalesce("churn_date", "as_of_date"), "signup_date")
-    return (dc.crossJoin(F.broadcast(as_of))
+    return (attach_row(dc, as_of)
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.count_if(tenure > min_tenure_days).alias("activated_customers"),
                  F.first("as_of_date").alias("as_of_date"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mrrkit.functions.frames import attach_row
 from mrrkit.functions.expressions import MONEY, exact_mean, ratio
 from mrrkit.functions.sqltext import CUSTOMERS, REVENUE, cents, half_up, int_mean, money_mean
 from mrrkit.operators.grain import (customer_totals, customer_value,
@@ -130,7 +131,7 @@ def top_revenue_customers(revenue: DataFrame, k: int = 10) -> DataFrame:
               .select("customer_id", "total"))
     threshold = (totals.orderBy(F.desc("total")).limit(k)
                  .agg(F.min("total").alias("threshold")))
-    winners = (totals.crossJoin(F.broadcast(threshold))
+    winners = (attach_row(totals, threshold)
                .where(F.col("total") >= F.col("threshold"))
                .select("customer_id", "total"))
     by_value = winners.groupBy("total").agg(F.count(F.lit(1)).alias("n"))
@@ -273,9 +274,8 @@ def mrr_movements(revenue: DataFrame) -> DataFrame:
     last_month = cm.agg(F.max("revenue_date").alias("last_month"))
     shifted = cm.select("customer_id", F.add_months("revenue_date", 1).alias("revenue_date"),
                         F.col("cur").alias("prev"))
-    pairs = (cm.join(shifted, ["customer_id", "revenue_date"], "full_outer")
-             .join(first, "customer_id")
-             .crossJoin(F.broadcast(last_month))
+    pairs = (attach_row(cm.join(shifted, ["customer_id", "revenue_date"], "full_outer")
+                        .join(first, "customer_id"), last_month)
              .where(F.col("revenue_date") <= F.col("last_month")))
     cur, prev = F.col("cur"), F.col("prev")
     both = cur.isNotNull() & prev.isNotNull()

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mrrkit.functions.frames import attach_row
 from mrrkit.functions.expressions import (MONEY, REGULAR_USER, exact_mean, ratio,
                                           segment_label)
 from mrrkit.functions.sqltext import REVENUE, cents, half_up, int_mean, money_mean
@@ -65,28 +66,26 @@ def kth_largest(values: DataFrame, col: str, k: Column) -> DataFrame:
     frames travel as broadcasts.
     """
     src = values.select(F.col(col).alias("v"))
-    stats = F.broadcast(
-        src.agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
-                F.least(k, F.count("v")).alias("k"))
-        .withColumn("w1", (F.col("hi") - F.col("lo")) / BANDS))
+    stats = (src.agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
+                     F.least(k, F.count("v")).alias("k"))
+             .withColumn("w1", (F.col("hi") - F.col("lo")) / BANDS))
     v = src.where(F.col("v").isNotNull())
 
-    b1 = (v.crossJoin(stats)
+    b1 = (attach_row(v, stats)
           .groupBy(_band(F.col("v"), F.col("lo"), F.col("w1")).alias("b1"), "k")
           .agg(F.count(F.lit(1)).alias("n")))
     pick1 = _pick(b1, "b1", "k").withColumnRenamed("rank_in", "k2")
-    level2 = F.broadcast(
-        stats.crossJoin(pick1)
-        .withColumn("lo2", F.col("lo") + F.col("b1") * F.col("w1"))
-        .withColumn("w2", F.col("w1") / BANDS))
+    level2 = (attach_row(stats, pick1)
+              .withColumn("lo2", F.col("lo") + F.col("b1") * F.col("w1"))
+              .withColumn("w2", F.col("w1") / BANDS))
 
-    in_b1 = (v.crossJoin(level2)
+    in_b1 = (attach_row(v, level2)
              .where(_band(F.col("v"), F.col("lo"), F.col("w1")) == F.col("b1")))
     b2 = (in_b1.groupBy(_band(F.col("v"), F.col("lo2"), F.col("w2")).alias("b2"), "k2")
           .agg(F.count(F.lit(1)).alias("n")))
     pick2 = _pick(b2, "b2", "k2").withColumnRenamed("rank_in", "k3")
 
-    in_b2 = (in_b1.crossJoin(F.broadcast(pick2))
+    in_b2 = (attach_row(in_b1, pick2)
              .where(_band(F.col("v"), F.col("lo2"), F.col("w2")) == F.col("b2")))
     b3 = in_b2.groupBy("v", "k3").agg(F.count(F.lit(1)).alias("n"))
     pick3 = _pick(b3, "v", "k3")
@@ -116,7 +115,7 @@ def power_user_cutoff(revenue: DataFrame, buckets: int = 5) -> DataFrame:
 
 def _label(frame: DataFrame, total_col: str, buckets: int) -> DataFrame:
     cutoff = cutoff_from_totals(frame.select(F.col(total_col).alias("total")), buckets)
-    return (frame.crossJoin(F.broadcast(cutoff))
+    return (attach_row(frame, cutoff)
             .withColumn("user_segment",
                         segment_label(total_col, "revenue_80th_percentile"))
             .drop("revenue_80th_percentile"))
@@ -206,7 +205,7 @@ def segment_early_revenue(revenue: DataFrame, months: int = 2,
     """
     start = revenue.agg(F.min("revenue_date").alias("start"))
     early = (revenue.where(F.col("customer_id").isNotNull())
-             .crossJoin(F.broadcast(start))
+             .transform(attach_row, start)
              .where(F.col("revenue_date").between(
                  F.col("start"), F.add_months("start", months)))
              .groupBy("customer_id")
