@@ -8,12 +8,12 @@ rise again with age.  Cells without revenue are absent rather than zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrkit.functions.expressions import MONEY, month_age, month_start, ratio
 from mrrkit.functions.sqltext import CUSTOMERS, REVENUE, age, cents, half_up, month
-from mrrkit.operators.grain import customer_month_revenue
+from mrrkit.operators.grain import customer_month_revenue, dated_customer_months
 from mrrkit.operators.grain import CUSTOMER_MONTH_REVENUE_SQL
 from mrrkit.sources.tables import distinct_customers
 
@@ -90,6 +90,42 @@ def cohort_revenue_retention(customers: DataFrame, revenue: DataFrame) -> DataFr
             .orderBy(*COHORT_KEYS))
 
 
+def net_revenue_retention(customers: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Revenue kept from each cohort's starting payers, by months since signup.
+
+    The base of a cohort is its customers with a revenue row at age 0.  At
+    every age ``n >= 0`` only those customers count: ``retained_customers``
+    of them have a row at age ``n`` and ``retained_revenue`` is their revenue
+    then, with refunds and credits netted because every revenue type is
+    summed.  ``net_revenue_retention`` divides it by the base's age-0
+    revenue, 4 places; it exceeds 1 when expansion outgrows churn and
+    contraction.  Unlike :func:`cohort_revenue_retention`, customers who start
+    paying after their signup month never enter the numerator.  Cohorts with
+    no age-0 payer are absent; a zero or NULL base gives NULL.
+
+    The base flag is a window over each customer's timeline, which is
+    already hash-partitioned by customer and holds one row per month, so it
+    adds no shuffle; the per-cohort base (one row per signup month) is
+    broadcast.
+    """
+    per_customer = Window.partitionBy("customer_id")
+    starts_paying = F.max((F.col("months_since_signup") == 0).cast("int")).over(per_customer)
+    cells = (dated_customer_months(customers, revenue)
+             .where(F.col("months_since_signup") >= 0)
+             .withColumn("in_base", starts_paying)
+             .where(F.col("in_base") == 1)
+             .groupBy(*COHORT_KEYS)
+             .agg(F.count(F.lit(1)).alias("retained_customers"),
+                  F.sum("monthly_revenue").cast(MONEY).alias("retained_revenue")))
+    base = (cells.where(F.col("months_since_signup") == 0)
+            .select("cohort_month", F.col("retained_revenue").alias("base_revenue")))
+    return (cells.join(F.broadcast(base), "cohort_month")
+            .select(*COHORT_KEYS, "retained_customers", "retained_revenue",
+                    ratio("retained_revenue", "base_revenue", 4)
+                    .alias("net_revenue_retention"))
+            .orderBy(*COHORT_KEYS))
+
+
 def retention_by_plan(customers: DataFrame, revenue: DataFrame) -> DataFrame:
     """Cohort retention within each plan, plan names compared exactly.
 
@@ -169,6 +205,21 @@ FROM cells c JOIN cells b
   ON b.cohort_month = c.cohort_month AND b.months_since_signup = 0
 """
 
+NET_REVENUE_RETENTION_SQL = f"""
+WITH t AS (
+  SELECT * FROM {_CM} WHERE cohort_month IS NOT NULL AND months_since_signup >= 0),
+base AS (SELECT DISTINCT customer_id FROM t WHERE months_since_signup = 0),
+cells AS (
+  SELECT cohort_month, months_since_signup, count(*) AS retained_customers,
+         CAST(sum(monthly_revenue) AS DECIMAL(20,2)) AS retained_revenue
+  FROM t WHERE customer_id IN (SELECT customer_id FROM base) GROUP BY 1, 2)
+SELECT c.cohort_month, c.months_since_signup, c.retained_customers, c.retained_revenue,
+       {half_up(cents('c.retained_revenue'), cents('b.retained_revenue'), 4, 2, 2)}
+         AS net_revenue_retention
+FROM cells c JOIN cells b
+  ON b.cohort_month = c.cohort_month AND b.months_since_signup = 0
+"""
+
 RETENTION_BY_PLAN_SQL = f"""
 WITH active AS (
   SELECT c.plan_type, m.cohort_month, m.months_since_signup, count(*) AS active_customers
@@ -210,12 +261,9 @@ def cohort_ltv_curve(customers: DataFrame, revenue: DataFrame) -> DataFrame:
     The cohort form of the segment LTV curve: only customers with a row at an
     age are averaged there.  NULL cohorts are left out.
     """
-    from pyspark.sql import Window
     running = (Window.partitionBy("customer_id").orderBy("months_since_signup")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    timeline = (customer_month_revenue(customers, revenue)
-                .where(F.col("cohort_month").isNotNull()
-                       & F.col("months_since_signup").isNotNull()))
+    timeline = dated_customer_months(customers, revenue)
     return (timeline.withColumn("running_total", F.sum("monthly_revenue").over(running))
             .groupBy(*COHORT_KEYS)
             .agg(F.count(F.lit(1)).alias("customers"),

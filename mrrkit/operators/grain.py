@@ -57,6 +57,30 @@ def customer_value(revenue: DataFrame) -> DataFrame:
                  .alias("avg_monthly_revenue")))
 
 
+def _timeline(customers: DataFrame, revenue: DataFrame) -> DataFrame:
+    cm = (revenue.where(F.col("customer_id").isNotNull())
+          .groupBy("customer_id", "revenue_date")
+          .agg(F.sum("amount").alias("revenue")))
+    signups = distinct_customers(customers).select("customer_id", "signup_date")
+    return (cm.join(signups, "customer_id")
+            .select("customer_id",
+                    month_start("signup_date").alias("cohort_month"),
+                    month_age("revenue_date").alias("months_since_signup"),
+                    F.col("revenue").cast(MONEY).alias("monthly_revenue")))
+
+
+def dated_customer_months(customers: DataFrame, revenue: DataFrame) -> DataFrame:
+    """The rows of :func:`customer_month_revenue` whose age is known.
+
+    With both the signup and the revenue date known, the age is one-to-one
+    with the revenue month, so the customer-month aggregate is already the
+    answer and no union with undated rows is planned.  Metrics that only look
+    at ages read this instead of the full timeline.
+    """
+    return _timeline(customers.where(F.col("signup_date").isNotNull()),
+                     revenue.where(F.col("revenue_date").isNotNull()))
+
+
 def customer_month_revenue(customers: DataFrame, revenue: DataFrame) -> DataFrame:
     """Revenue timeline per customer and month since signup.
 
@@ -65,17 +89,8 @@ def customer_month_revenue(customers: DataFrame, revenue: DataFrame) -> DataFram
     and ``monthly_revenue`` = sum of non-NULL amounts.  A customer without a
     signup date has one row with NULL cohort and age.
     """
-    cm = (revenue.where(F.col("customer_id").isNotNull())
-          .groupBy("customer_id", "revenue_date")
-          .agg(F.sum("amount").alias("revenue")))
-    signups = distinct_customers(customers).select("customer_id", "signup_date")
-    timeline = (cm.join(signups, "customer_id")
-                .select("customer_id",
-                        month_start("signup_date").alias("cohort_month"),
-                        month_age("revenue_date").alias("months_since_signup"),
-                        F.col("revenue").cast(MONEY).alias("monthly_revenue")))
-    # With both dates known, the age is one-to-one with the revenue month, so
-    # the customer-month rows are already the answer.  Only rows with an
+    timeline = _timeline(customers, revenue)
+    # Dated rows are already one per customer and age.  Only rows with an
     # unknown age (no signup or no revenue date) collapse into one row per
     # customer, which needs a second -- small -- aggregation.
     known = F.col("months_since_signup").isNotNull()

@@ -114,6 +114,11 @@ def cohort_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
                                             _revenue(spark, data_dir))
 
 
+def net_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.net_revenue_retention(read_customers(spark, data_dir),
+                                         _revenue(spark, data_dir))
+
+
 def retention_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.retention_by_plan(read_customers(spark, data_dir), _revenue(spark, data_dir))
 

@@ -9,7 +9,8 @@ import pytest
 
 import fixtures
 from mrrkit.operators import activation, cohorts, grain, quality, revenue, segments
-from mrrkit.sources.tables import normalize_revenue_month
+from mrrkit.sources.tables import (CUSTOMERS_SCHEMA, REVENUE_SCHEMA,
+                                   normalize_revenue_month)
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +88,41 @@ def test_cohort_revenue_retention(c, r):
                    (month(3), 1): None, (month(4), 0): None}
 
 
+def test_net_revenue_retention(c, r):
+    rows = cohorts.net_revenue_retention(c, r).collect()
+    got = {(row.cohort_month, row.months_since_signup):
+           (row.retained_customers, row.retained_revenue, row.net_revenue_retention)
+           for row in rows}
+    assert got == {(month(1), 0): (3, D("2000.00"), D("1.0000")),
+                   (month(1), 1): (1, D("500.00"), D("0.2500")),
+                   (month(1), 2): (1, D("500.00"), D("0.2500")),
+                   (month(3), 0): (1, D("0.00"), None),
+                   (month(3), 1): (1, D("50.00"), None),
+                   (month(4), 0): (1, None, None)}
+
+
+def test_net_revenue_retention_leaves_out_late_starters(spark):
+    # Made-up accounts: 1 pays from its signup month and expands, 2 starts a
+    # month late and is left out, 3 pays before signing up (negative age).
+    cust = spark.createDataFrame(
+        [(1, dt.date(2024, 5, 3), "basic", None, None, None),
+         (2, dt.date(2024, 5, 9), "basic", None, None, None),
+         (3, dt.date(2024, 5, 20), "basic", None, None, None)], CUSTOMERS_SCHEMA)
+    rev = spark.createDataFrame(
+        [(1, "a", 1, dt.date(2024, 5, 1), "subscription", None, D("100.00")),
+         (2, "a", 1, dt.date(2024, 6, 1), "subscription", None, D("150.00")),
+         (3, "a", 1, dt.date(2024, 6, 1), "refund", None, D("-30.00")),
+         (4, "b", 2, dt.date(2024, 6, 1), "subscription", None, D("400.00")),
+         (5, "c", 3, dt.date(2024, 4, 1), "subscription", None, D("70.00")),
+         (6, "c", 3, dt.date(2024, 5, 1), "subscription", None, D("10.00"))],
+        REVENUE_SCHEMA)
+    rows = cohorts.net_revenue_retention(cust, rev).collect()
+    got = {row.months_since_signup: (row.retained_customers, row.retained_revenue,
+                                     row.net_revenue_retention) for row in rows}
+    assert got == {0: (2, D("110.00"), D("1.0000")),
+                   1: (1, D("120.00"), D("1.0909"))}
+
+
 def test_revenue(c, r):
     mrr = {row.revenue_date: row.mrr for row in revenue.mrr(r).collect()}
     assert mrr == {month(1): D("2000.00"), month(2): D("600.00"),
