@@ -6,14 +6,17 @@ exactly the smallest total in the first bucket of ``NTILE(5)`` over totals in
 descending order, and ties at the cutoff are all power users.
 
 A global ``NTILE`` or ``ORDER BY`` window sorts every customer in a single
-task.  :func:`kth_largest` finds the same value with aggregations whose
-single-task steps are bounded by a fixed number of value bands.
+task.  :func:`kth_largest` finds the same value with two partial
+aggregations; only their small histograms are ranked in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mrrkit.functions.frames import attach_row
 from mrrkit.functions.expressions import (MONEY, REGULAR_USER, exact_mean, ratio,
@@ -24,25 +27,36 @@ from mrrkit.operators.grain import (customer_month_revenue, customer_totals,
 from mrrkit.operators.grain import CUSTOMER_MONTH_REVENUE_SQL, CUSTOMER_VALUE_SQL
 from mrrkit.sources.tables import distinct_customers
 
-# Number of value bands per refinement level of the k-th largest search.
-BANDS = 4096
+# Leading decimal digits that, with the sign and the digit count of a value,
+# name its band in the k-th largest search.
+LEAD_DIGITS = 4
+
 
+def _band(value: Column, scale: int) -> Column:
+    """Order-preserving band of a decimal value: sign, digit count, leading digits.
 
-def _band(value: Column, low: Column, width: Column) -> Column:
-    """Index in [0, BANDS) of ``value`` among equal bands starting at ``low``."""
-    raw = F.floor(F.try_divide(value - low, width))
-    return (F.when(width == 0, F.lit(0))
-            .otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(BANDS - 1)))
-            .cast("long"))
+    ``a < b`` implies ``band(a) <= band(b)`` whatever the data's range, so no
+    statistics pass is needed to place the bands, and one huge total does not
+    crowd every other value into one band.  The value is taken as an integer
+    of units in its last place; a band holds the values sharing their digit
+    count and first ``LEAD_DIGITS`` digits, so values below ``10^LEAD_DIGITS``
+    units have a band each, and a band never spans more than a
+    ``10^-(LEAD_DIGITS-1)`` fraction of its values' magnitude.
+    """
+    units = (value * F.lit(10 ** scale)).cast("decimal(38,0)")
+    digits = F.abs(units).cast("string")
+    key = (F.length(digits).cast("long") * F.lit(10 ** LEAD_DIGITS)
+           + F.substring(digits, 1, LEAD_DIGITS).cast("long"))
+    return F.when(units < 0, -key).otherwise(key)
 
 
 def _pick(histogram: DataFrame, key: str, rank_col: str) -> DataFrame:
     """Pick the histogram row holding rank ``rank_col`` counted from the top.
 
     ``histogram`` has columns ``key``, ``n`` and the wanted rank; it is small
-    (at most BANDS rows, or the distinct values of one final band), so the
-    running count over it runs in one task by design.  Returns ``key`` and
-    ``rank_in`` -- the wanted rank within the picked row's range.
+    (the occupied bands, or the distinct values of one band), so the running
+    count over it runs in one task by design.  Returns ``key`` and ``rank_in``
+    -- the wanted rank within the picked row's range.
     """
     before = Window.orderBy(F.desc(key)).rowsBetween(Window.unboundedPreceding, -1)
     above = F.coalesce(F.sum("n").over(before), F.lit(0))
@@ -52,48 +66,38 @@ def _pick(histogram: DataFrame, key: str, rank_col: str) -> DataFrame:
             .select(key, (F.col(rank_col) - F.col("above")).alias("rank_in")))
 
 
-def kth_largest(values: DataFrame, col: str, k: Column) -> DataFrame:
-    """Exact ``k``-th largest non-NULL value of ``values[col]``, equal values
-    counted separately; one row with column ``kth`` (NULL without values).
+def kth_largest(values: DataFrame, col: str,
+                k_of_rows: Callable[[Column], Column]) -> DataFrame:
+    """Exact ``k``-th largest non-NULL value of the decimal or integer column
+    ``values[col]``, equal values counted separately; one row with column
+    ``kth`` (NULL without values).
 
-    ``k`` is an aggregate expression over ``values`` (for example built from
-    ``count``), capped here at the number of non-NULL values.  Two levels of
-    value bands narrow the search: count values per band, find the band
-    holding rank ``k`` with a running count over at most ``BANDS`` band rows,
-    then repeat inside that band.  The last step ranks the distinct values of
-    one band of width range / BANDS^2.  Every pass over ``values`` is a
-    partial aggregation reusing the same input shuffle, and the one-row
-    frames travel as broadcasts.
+    ``k_of_rows`` maps the number of rows of ``values`` (NULLs included) to
+    ``k``, which is capped here at the number of non-NULL values.  Two
+    partial aggregations over ``values`` find it: a histogram of the
+    data-independent value bands of :func:`_band`, which also yields the row
+    counts, and a count of the distinct values inside the one band holding
+    rank ``k``.  Only those two small histograms are ranked in a single
+    task; the picked band travels to the second pass as a one-row broadcast.
     """
+    kind = values.schema[col].dataType
+    scale = kind.scale if isinstance(kind, T.DecimalType) else 0
+    v = F.col("v")
     src = values.select(F.col(col).alias("v"))
-    stats = (src.agg(F.min("v").alias("lo"), F.max("v").alias("hi"),
-                     F.least(k, F.count("v")).alias("k"))
-             .withColumn("w1", (F.col("hi") - F.col("lo")) / BANDS))
-    v = src.where(F.col("v").isNotNull())
-
-    b1 = (attach_row(v, stats)
-          .groupBy(_band(F.col("v"), F.col("lo"), F.col("w1")).alias("b1"), "k")
-          .agg(F.count(F.lit(1)).alias("n")))
-    pick1 = _pick(b1, "b1", "k").withColumnRenamed("rank_in", "k2")
-    level2 = (attach_row(stats, pick1)
-              .withColumn("lo2", F.col("lo") + F.col("b1") * F.col("w1"))
-              .withColumn("w2", F.col("w1") / BANDS))
-
-    in_b1 = (attach_row(v, level2)
-             .where(_band(F.col("v"), F.col("lo"), F.col("w1")) == F.col("b1")))
-    b2 = (in_b1.groupBy(_band(F.col("v"), F.col("lo2"), F.col("w2")).alias("b2"), "k2")
-          .agg(F.count(F.lit(1)).alias("n")))
-    pick2 = _pick(b2, "b2", "k2").withColumnRenamed("rank_in", "k3")
-
-    in_b2 = (attach_row(in_b1, pick2)
-             .where(_band(F.col("v"), F.col("lo2"), F.col("w2")) == F.col("b2")))
-    b3 = in_b2.groupBy("v", "k3").agg(F.count(F.lit(1)).alias("n"))
-    pick3 = _pick(b3, "v", "k3")
-
-    # ``stats`` always has one row; the left join turns "no values" into NULL.
-    return (stats.select("k").join(F.broadcast(pick3.select(F.col("v").alias("kth"))),
-                                   how="left")
-            .select("kth"))
+    bands = (src.groupBy(F.when(v.isNotNull(), _band(v, scale)).alias("band"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    # The whole histogram: the occupied bands plus one row for NULL values.
+    whole = Window.partitionBy()
+    valued = F.sum(F.when(F.col("band").isNotNull(), F.col("n"))).over(whole)
+    ranked = (bands.withColumn("k", F.least(k_of_rows(F.sum("n").over(whole)), valued))
+              .where(F.col("band").isNotNull()))
+    picked = _pick(ranked, "band", "k")
+
+    in_band = (attach_row(src.where(v.isNotNull()), picked)
+               .where(_band(v, scale) == F.col("band")))
+    distinct = in_band.groupBy("v", "rank_in").agg(F.count(F.lit(1)).alias("n"))
+    # A global aggregate has exactly one row, NULL when nothing was picked.
+    return _pick(distinct, "v", "rank_in").agg(F.max("v").alias("kth"))
 
 
 def cutoff_from_totals(totals: DataFrame, buckets: int = 5) -> DataFrame:
@@ -103,8 +107,10 @@ def cutoff_from_totals(totals: DataFrame, buckets: int = 5) -> DataFrame:
     ``k = ceil(n / buckets)`` capped at the number of non-NULL totals, so with
     fewer non-NULL totals than ``k`` the smallest of them is the cutoff.
     """
-    k = F.expr(f"(count(1) + {buckets - 1}) div {buckets}")
-    return (kth_largest(totals, "total", k)
+    def first_bucket_size(rows: Column) -> Column:
+        return F.ceil(rows.cast("decimal(38,0)") / F.lit(buckets)).cast("long")
+
+    return (kth_largest(totals, "total", first_bucket_size)
             .select(F.col("kth").cast(MONEY).alias("revenue_80th_percentile")))
 
 
@@ -290,7 +296,7 @@ GROUP BY s.user_segment
 """
 
 
-__all__ = ["BANDS", "REGULAR_USER", "kth_largest", "cutoff_from_totals",
+__all__ = ["LEAD_DIGITS", "REGULAR_USER", "kth_largest", "cutoff_from_totals",
            "power_user_cutoff", "customer_segments", "customer_value_segments",
            "segment_revenue_share", "segment_profile", "segment_plan_mix",
            "segment_ltv_curve", "segment_early_revenue"]

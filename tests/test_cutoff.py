@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from mrrkit.operators import approx, segments
 
@@ -97,3 +98,25 @@ def test_approx_distinct_within_bound(spark, small_dir):
     assert set(got) == set(exact)
     for month, n in exact.items():
         assert abs(got[month] - n) <= 0.05 * n
+
+
+def test_kth_largest_every_rank_across_band_edges(spark):
+    # Digit-count edges, zero, negatives, and a crowd of values sharing their
+    # leading digits (one band) next to a far outlier.
+    edges = ["-100000.00", "-99999.99", "-100.00", "-99.99", "-0.01", "0.00", "0.01",
+             "0.99", "1.00", "99.99", "100.00", "100.01", "9999.99", "10000.00",
+             "99999999.99"]
+    crowd = [Decimal("1000000.00") + Decimal(i) / 100 for i in range(0, 300, 7)]
+    values = [Decimal(e) for e in edges] + crowd + crowd[:5] + [None, None]
+    frame = spark.createDataFrame([(v,) for v in values], "total decimal(20,2)")
+    ordered = sorted((v for v in values if v is not None), reverse=True)
+    for k in [1, 2, 5, 20, 21, 40, 50, len(ordered), len(ordered) + 3]:
+        got = segments.kth_largest(frame, "total", lambda rows, k=k: F.lit(k)).collect()
+        assert len(got) == 1
+        assert got[0][0] == ordered[min(k, len(ordered)) - 1], k
+
+
+def test_kth_largest_of_nothing_is_null(spark):
+    frame = spark.createDataFrame([(None,), (None,)], "total decimal(20,2)")
+    got = segments.kth_largest(frame, "total", lambda rows: rows).collect()
+    assert [r[0] for r in got] == [None]
