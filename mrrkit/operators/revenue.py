@@ -264,20 +264,36 @@ def mrr_movements(revenue: DataFrame) -> DataFrame:
     last month are not reported).  Law: ``mrr - previous_mrr = new +
     reactivation + expansion - contraction - churned``.
 
-    The shifted copy of the customer-month grain joins on (customer, month),
-    so the hot account is spread over its months rather than one task.
+    One window over each customer's months (hash-partitioned by customer; a
+    group holds at most one row per calendar month, so even the hot account's
+    group is small) gives the month before and after each paid month.  Each
+    row then stands for itself and, when the next calendar month is unpaid
+    and within the ledger, for that month's churn; both are emitted by one
+    ``inline`` without a join.
     """
     cm = (revenue.where(F.col("customer_id").isNotNull() & F.col("revenue_date").isNotNull())
           .groupBy("customer_id", "revenue_date")
           .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("cur")))
-    first = cm.groupBy("customer_id").agg(F.min("revenue_date").alias("first_month"))
     last_month = cm.agg(F.max("revenue_date").alias("last_month"))
-    shifted = cm.select("customer_id", F.add_months("revenue_date", 1).alias("revenue_date"),
-                        F.col("cur").alias("prev"))
-    pairs = (attach_row(cm.join(shifted, ["customer_id", "revenue_date"], "full_outer")
-                        .join(first, "customer_id"), last_month)
-             .where(F.col("revenue_date") <= F.col("last_month")))
-    cur, prev = F.col("cur"), F.col("prev")
+    timeline = Window.partitionBy("customer_id").orderBy("revenue_date")
+    month = F.col("revenue_date")
+    following = F.add_months(month, 1)
+    prior = F.lag(month).over(timeline)
+    prior_cur = F.lag("cur").over(timeline)
+    steps = (attach_row(cm, last_month)
+             .select(month, "cur", "last_month",
+                     prior.isNull().alias("first"),
+                     F.when(prior == F.add_months(month, -1), prior_cur).alias("prev"),
+                     F.lead(month).over(timeline).alias("next_paid")))
+    paid = F.struct(month.alias("m"), F.col("cur").alias("cur"), F.col("prev").alias("prev"),
+                    F.col("first").alias("first"))
+    churn = F.when((F.col("next_paid").isNull() | (F.col("next_paid") > following))
+                   & (following <= F.col("last_month")),
+                   F.struct(following.alias("m"), F.lit(None).cast("decimal(20,2)").alias("cur"),
+                            F.col("cur").alias("prev"), F.lit(False).alias("first")))
+    pairs = (steps.select(F.inline(F.filter(F.array(paid, churn), lambda x: x.isNotNull())))
+             .withColumnRenamed("m", "revenue_date"))
+    cur, prev, first = F.col("cur"), F.col("prev"), F.col("first")
     both = cur.isNotNull() & prev.isNotNull()
 
     def total(cond, value):
@@ -286,9 +302,8 @@ def mrr_movements(revenue: DataFrame) -> DataFrame:
     return (pairs.groupBy("revenue_date")
             .agg(total(cur.isNotNull(), cur).alias("mrr"),
                  total(prev.isNotNull(), prev).alias("previous_mrr"),
-                 total(F.col("revenue_date") == F.col("first_month"), cur).alias("new_mrr"),
-                 total(prev.isNull() & (F.col("revenue_date") > F.col("first_month")),
-                       cur).alias("reactivation_mrr"),
+                 total(first, cur).alias("new_mrr"),
+                 total(prev.isNull() & ~first & cur.isNotNull(), cur).alias("reactivation_mrr"),
                  total(both & (cur > prev), cur - prev).alias("expansion_mrr"),
                  total(both & (cur < prev), prev - cur).alias("contraction_mrr"),
                  total(cur.isNull(), prev).alias("churned_mrr"))
