@@ -120,3 +120,12 @@ def test_kth_largest_of_nothing_is_null(spark):
     frame = spark.createDataFrame([(None,), (None,)], "total decimal(20,2)")
     got = segments.kth_largest(frame, "total", lambda rows: rows).collect()
     assert [r[0] for r in got] == [None]
+
+
+def test_kth_largest_of_integers(spark):
+    values = [-12345, -1, 0, 7, 7, 9999, 10000, 10001, 123456789] + list(range(500, 560, 3))
+    frame = spark.createDataFrame([(v,) for v in values], "total bigint")
+    ordered = sorted(values, reverse=True)
+    for k in [1, 3, 4, 10, len(ordered)]:
+        got = segments.kth_largest(frame, "total", lambda rows, k=k: F.lit(k)).collect()
+        assert got[0][0] == ordered[k - 1], k
