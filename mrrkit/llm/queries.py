@@ -2,12 +2,40 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from mrrkit.llm.decontamination import benchmark_overlap
 from mrrkit.llm.exact_dedup import exact_groups
+from mrrkit.llm.language_id import identified
 from mrrkit.llm.simhash import near_duplicates
+from mrrkit.llm.subwords import encoded, read_model
 from mrrkit.llm.tables import read_table
 
+#: Vocabulary file in the folder that TOKENIZER_DIR names.
+PIECES = "piece_bpe_32k.model"
+
+
+def piece_model(spark: SparkSession) -> bytes:
+    return read_model(spark, f"file://{os.environ['TOKENIZER_DIR']}/{PIECES}")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 13 words or more that the documents share with benchmark items."""
+    return benchmark_overlap(read_table(spark, data_dir, "documents"),
+                             read_table(spark, data_dir, "benchmark"))
+
+
+def subword_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subword tokens of the documents, one merge in ten dropped."""
+    return encoded(read_table(spark, data_dir, "documents"), piece_model(spark), dropout=0.1, seed=17)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main language of each document, and the mixture it was taken from."""
+    return identified(read_table(spark, data_dir, "documents"))
+
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact copies among the documents; of each group the largest doc_id stays."""
