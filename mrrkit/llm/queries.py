@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mrrkit.llm.decontamination import benchmark_overlap
 from mrrkit.llm.exact_dedup import exact_groups
 from mrrkit.llm.language_id import identified
+from mrrkit.llm.repeated_spans import without_repeats
 from mrrkit.llm.simhash import near_duplicates
 from mrrkit.llm.subwords import encoded, read_model
 from mrrkit.llm.tables import read_table
@@ -45,3 +47,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near copies among the documents, by 3-word shingles and at most 3 differing bits."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, radius=3)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occur earlier."""
+    return without_repeats(read_table(spark, data_dir, "documents"), length=100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from mrrkit.session import run_folder
 
+#: Whether Spark removes shuffle files when the execution that needed them ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -26,9 +29,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back.
 
     This cuts the lineage: later stages, and retries after a lost executor, read
-    files that all executors share instead of computing ``df`` again.
+    files that all executors share instead of computing ``df`` again.  What was shuffled
+    for the table is of no use once it is written, and is removed at once.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
