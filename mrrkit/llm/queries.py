@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from mrrkit.llm.decontamination import benchmark_overlap
 from mrrkit.llm.exact_dedup import exact_groups
 from mrrkit.llm.language_id import identified
+from mrrkit.llm.licenses import licenses
 from mrrkit.llm.repeated_spans import without_repeats
 from mrrkit.llm.simhash import near_duplicates
 from mrrkit.llm.subwords import encoded, read_model
+from mrrkit.llm.surrogates import with_surrogates
 from mrrkit.llm.tables import read_table
+from mrrkit.llm.toxicity import toxicity
 
 #: Vocabulary file in the folder that TOKENIZER_DIR names.
 PIECES = "piece_bpe_32k.model"
@@ -53,3 +57,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that occur earlier."""
     return without_repeats(read_table(spark, data_dir, "documents"), length=100).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with surrogates for personal data.
+
+    SURROGATE_KEY in the environment is the key; without it each run has a new one.
+    """
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
+    return with_surrogates(read_table(spark, data_dir, "documents"), key)
+
+
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that the documents state."""
+    return licenses(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of the documents, learned from the labels table."""
+    return toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
