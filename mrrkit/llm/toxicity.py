@@ -20,6 +20,8 @@ from mrrkit.llm.tables import staged, texts_of
 TRAINING_ROWS = 20_000
 #: Lengths of the word beginnings that the lexicon holds, and its size at most.
 BEGINNINGS, LEXICON_SIZE = (4, 5, 6, 8), 2_000
+#: Words whose place in the lexicon a task remembers.
+REMEMBERED = 200_000
 #: Words apart that an insult and a second-person word may be.
 NEAR = 6
 
@@ -32,24 +34,39 @@ SECOND_PERSON = frozenset("""
 """.split())
 
 _WORD = re.compile(r"\w+")
-_DISGUISED = re.compile(r"[^\W\d_]+(?:[@$!|*.\-_013457]+[^\W\d_]+)+")
+_DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:[@$!|*.\-_013457]++[^\W\d_]++)+")
 #: Signs that stand in for letters; others that cut a word apart are dropped.
 _UNDISGUISE = str.maketrans("@$!|013457", "asiloleast", "*.-_")
 
 
-def _features(text: str, strong: set[str], mild: set[str]) -> list[float]:
+class _Marks(dict):
+    """2 for words that begin like surely toxic ones, 1 for mildly toxic ones, else 0; worked out once."""
+
+    def __init__(self, strong: set[str], mild: set[str]):
+        super().__init__()
+        self._levels = ((2, strong), (1, mild))
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        begins = {word[:size] for size in BEGINNINGS}
+        self[word] = mark = next((n for n, known in self._levels if not known.isdisjoint(begins)), 0)
+        return mark
+
+
+def _features(text: str, marks: _Marks) -> list[float]:
     """Dense features: lexicon densities, nearness to "you", capitals, punctuation, disguises, length."""
     low = text.lower()
     words = _WORD.findall(low)
     n = len(words) or 1
-    hits = [i for i, w in enumerate(words) if any(w[:size] in strong for size in BEGINNINGS)]
-    weak = sum(any(w[:size] in mild for size in BEGINNINGS) for w in words)
+    found = [marks[w] for w in words]
+    hits = [i for i, mark in enumerate(found) if mark == 2] if 2 in found else []
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR):i + NEAR + 1]) for i in hits)
     disguised = [w.translate(_UNDISGUISE) for w in _DISGUISED.findall(low)]
-    hidden = sum(any(w[:size] in strong for size in BEGINNINGS) for w in disguised)
-    capitals = sum(map(str.isupper, text)) / (len(text) or 1)
-    return [100 * len(hits) / n, log1p(len(hits)), 100 * weak / n, near / (len(hits) or 1), capitals,
-            100 * (text.count("!") + text.count("?")) / n, 100 * len(disguised) / n,
+    hidden = sum(marks[w] == 2 for w in disguised)
+    capitals = sum(map(str.isupper, text.split()))
+    return [100 * len(hits) / n, log1p(len(hits)), 100 * found.count(1) / n, near / (len(hits) or 1),
+            capitals / n, 100 * (text.count("!") + text.count("?")) / n, 100 * len(disguised) / n,
             float(hidden), log1p(len(words))]
 
 
@@ -57,8 +74,9 @@ def _with_features(texts: DataFrame, lexicon: tuple[set[str], set[str]], *others
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = _Marks(*shared.value)
         for batch in batches:
-            rows = [_features(text, *shared.value) for text in batch.column("text").to_pylist()]
+            rows = [_features(text, marks) for text in batch.column("text").to_pylist()]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), **{c: batch.column(c) for c in others},
                                    "dense": pa.array(rows, pa.list_(pa.float64()))})
 
