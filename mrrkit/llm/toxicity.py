@@ -62,7 +62,8 @@ def _features(text: str, marks: _Marks) -> list[float]:
     found = [marks[w] for w in words]
     hits = [i for i, mark in enumerate(found) if mark == 2] if 2 in found else []
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR):i + NEAR + 1]) for i in hits)
-    disguised = [w.translate(_UNDISGUISE) for w in _DISGUISED.findall(low)]
+    unusual = " ".join(w for w in low.split() if not w.isalpha())
+    disguised = [w.translate(_UNDISGUISE) for w in _DISGUISED.findall(unusual)]
     hidden = sum(marks[w] == 2 for w in disguised)
     capitals = sum(map(str.isupper, text.split()))
     return [100 * len(hits) / n, log1p(len(hits)), 100 * found.count(1) / n, near / (len(hits) or 1),
