@@ -150,20 +150,20 @@ def churn_timing_distribution(customers: DataFrame) -> DataFrame:
             .orderBy("months_to_churn"))
 
 
-def tenure_activation_rate(customers: DataFrame, min_tenure_days: int = 30) -> DataFrame:
+def tenure_activation_rate(customers: DataFrame, min_tenure_days: int = 30,
+                           as_of: str | None = None) -> DataFrame:
     """Share of customers who stayed longer than ``min_tenure_days``.
 
-    Tenure runs from signup to the churn date, or -- for customers still
-    active -- to the latest date recorded in the table (signup or churn), so
+    Tenure runs from signup to the churn date or to ``as_of`` (``yyyy-MM-dd``),
+    whichever is earlier.  By default ``as_of`` is the latest signup date, so
     the figure depends only on the data, not on the day the job runs.
     Customers without a signup date have unknown tenure and are not counted
     as activated; they stay in the denominator.
     """
     dc = distinct_customers(customers)
-    as_of = dc.agg(F.greatest(F.max("signup_date"), F.max("churn_date"))
-                   .alias("as_of_date"))
-    tenure = F.datediff(F.coalesce("churn_date", "as_of_date"), "signup_date")
-    return (attach_row(dc, as_of)
+    day = F.lit(as_of).cast("date") if as_of else F.max("signup_date")
+    tenure = F.datediff(F.least("churn_date", "as_of_date"), "signup_date")
+    return (attach_row(dc, dc.agg(day.alias("as_of_date")))
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.count_if(tenure > min_tenure_days).alias("activated_customers"),
                  F.first("as_of_date").alias("as_of_date"))

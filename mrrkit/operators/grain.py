@@ -89,15 +89,11 @@ def customer_month_revenue(customers: DataFrame, revenue: DataFrame) -> DataFram
     and ``monthly_revenue`` = sum of non-NULL amounts.  A customer without a
     signup date has one row with NULL cohort and age.
     """
-    timeline = _timeline(customers, revenue)
-    # Dated rows are already one per customer and age.  Only rows with an
-    # unknown age (no signup or no revenue date) collapse into one row per
-    # customer, which needs a second -- small -- aggregation.
-    known = F.col("months_since_signup").isNotNull()
-    collapsed = (timeline.where(~known)
-                 .groupBy("customer_id", "cohort_month", "months_since_signup")
-                 .agg(F.sum("monthly_revenue").cast(MONEY).alias("monthly_revenue")))
-    return timeline.where(known).unionByName(collapsed)
+    # Dated rows are already one per customer and age; rows of unknown age (no
+    # signup or no revenue date) fall together here.
+    return (_timeline(customers, revenue)
+            .groupBy("customer_id", "cohort_month", "months_since_signup")
+            .agg(F.sum("monthly_revenue").cast(MONEY).alias("monthly_revenue")))
 
 
 # The same grains as SQL over the stored tables, for cross-checking in DuckDB.

@@ -109,9 +109,9 @@ def mrr_growth(revenue: DataFrame) -> DataFrame:
     gap is not skipped over); the growth rate is NULL when it is NULL or 0.
     """
     monthly = mrr(revenue).where(F.col("revenue_date").isNotNull())
-    previous = monthly.select(F.add_months("revenue_date", 1).alias("revenue_date"),
-                              F.col("mrr").alias("previous_mrr"))
-    return (monthly.join(previous, "revenue_date", "left")
+    by_month = Window.orderBy("revenue_date")  # one row a month
+    adjacent = F.add_months(F.lag("revenue_date").over(by_month), 1) == F.col("revenue_date")
+    return (monthly.withColumn("previous_mrr", F.when(adjacent, F.lag("mrr").over(by_month)))
             .select("revenue_date", "mrr", "previous_mrr",
                     ratio(F.col("mrr") - F.col("previous_mrr"), "previous_mrr", 4)
                     .alias("mrr_growth_rate"))

@@ -55,9 +55,9 @@ def load_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     parsed = landing.parse_revenue_lines(
         tables.read_table(spark, data_dir, tables.LANDING_REVENUE_TABLE))
     sinks.write_table(landing.rejected(parsed), f"{out}/quarantine", mode="append")
-    sinks.write_table(landing.accepted_revenue(parsed), f"{out}/revenue", mode="append",
-                      partition_by=["revenue_date"])
-    return spark.read.parquet(f"{out}/revenue").select(*REVENUE_COLUMNS)
+    rows = landing.accepted_revenue(parsed)
+    sinks.write_table(rows, f"{out}/revenue", mode="append", partition_by=["revenue_date"])
+    return spark.read.schema(rows.schema).parquet(f"{out}/revenue").select(*REVENUE_COLUMNS)
 
 
 def upsert_customers(spark: SparkSession, data_dir: str,
@@ -91,7 +91,7 @@ def write_revenue_by_month(spark: SparkSession, data_dir: str,
     out = _out(spark, "revenue_by_month", out_dir)
     normalised = tables.normalize_revenue_month(tables.read_revenue(spark, data_dir))
     sinks.write_snapshot(normalised, f"{out}/revenue", partition_by=["revenue_date"])
-    written = sinks.read_snapshot(spark, f"{out}/revenue")
+    written = sinks.read_snapshot(spark, f"{out}/revenue", normalised.schema)
     return (written.groupBy(F.col("revenue_date").alias("revenue_month"))
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.sum("amount").cast(MONEY).alias("amount_total"))

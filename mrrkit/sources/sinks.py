@@ -13,7 +13,9 @@ from __future__ import annotations
 import re
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^version=(\d+)$")
 
@@ -43,38 +45,66 @@ def latest_version_path(spark: SparkSession, table_path: str) -> str:
     return f"{table_path.rstrip('/')}/version={versions[-1]}"
 
 
+def _publish(spark: SparkSession, staging: str, root: str, version: int) -> bool:
+    """Rename a staged table to a version, unless another writer has or is taking it.
+
+    Only one writer can create a version's claim file.  It looks for the version again
+    once it holds the claim, and drops the claim when it is done.
+    """
+    fs, src = _fs(spark, staging)
+    _, claim = _fs(spark, f"{root}/_claim-{version}")
+    _, target = _fs(spark, f"{root}/version={version}")
+    if fs.exists(target):
+        return False
+    try:
+        fs.create(claim, False).close()
+    except Py4JJavaError:
+        if fs.exists(claim) or fs.exists(target):
+            return False
+        raise
+    try:
+        if fs.exists(target):
+            return False
+        if not fs.rename(src, target):
+            raise RuntimeError(f"could not publish {staging} as {target}")
+        return True
+    finally:
+        fs.delete(claim, False)
+
+
 def write_snapshot(df: DataFrame, table_path: str,
                    partition_by: list[str] | None = None) -> str:
     """Publish ``df`` as the next version of the table; returns its path."""
     spark = df.sparkSession
     root = table_path.rstrip("/")
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        df = df.sortWithinPartitions(*partition_by)
-        writer = df.write.mode("errorifexists").partitionBy(*partition_by)
-    writer.parquet(staging)
-    fs, src = _fs(spark, staging)
+    write_table(df, staging, partition_by=partition_by)
     version = (_versions(spark, root) or [0])[-1] + 1
-    target = f"{root}/version={version}"
-    _, dst = _fs(spark, target)
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish {staging} as {target}")
-    return target
+    while not _publish(spark, staging, root, version):
+        version += 1
+    return f"{root}/version={version}"
+
 
+def read_snapshot(spark: SparkSession, table_path: str,
+                  schema: StructType | None = None) -> DataFrame:
+    """The latest published version of a snapshot table.
 
-def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest published version of a snapshot table."""
-    return spark.read.parquet(latest_version_path(spark, table_path))
+    A partitioned table without rows has no file to take its schema from; give it.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(latest_version_path(spark, table_path))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
-    """Persist a table as Parquet with an explicit save mode."""
+    """Persist a table as Parquet with an explicit save mode.
+
+    Rows are first gathered by partition value, so that the number of files follows
+    the size of the table; large values are split over several tasks.
+    """
     writer = df.write.mode(mode)
     if partition_by:
-        writer = df.sortWithinPartitions(*partition_by).write.mode(mode).partitionBy(
-            *partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
     writer.parquet(path)
 
 

@@ -73,3 +73,25 @@ def test_normalisation_is_idempotent(spark, small_dir):
 def test_repartitioning_changes_no_metric(spark, small_dir):
     r = metrics.normalize_revenue_month(spark, small_dir)
     assert _rows(grain.customer_value(r.repartition(3))) == _rows(grain.customer_value(r))
+
+
+def test_partitioned_tables_without_rows_can_be_read(spark, tmp_path):
+    empty = spark.createDataFrame([], "k int, v string")
+    sinks.write_snapshot(empty, str(tmp_path / "t"), partition_by=["k"])
+    assert sinks.read_snapshot(spark, str(tmp_path / "t"), empty.schema).count() == 0
+
+
+def test_two_writers_never_share_a_version(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "t")
+    sinks.write_snapshot(spark.range(3), table)
+    monkeypatch.setattr(sinks, "_versions", lambda *_: [])  # a listing from before the first write
+    second = sinks.write_snapshot(spark.range(5), table)
+    monkeypatch.undo()
+    assert second.endswith("version=2")
+    assert sinks.read_snapshot(spark, table).count() == 5
+
+
+def test_files_follow_partitions_not_tasks(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 40).selectExpr("id", "id % 12 AS month")
+    sinks.write_table(rows, str(tmp_path / "t"), partition_by=["month"])
+    assert len(list((tmp_path / "t").glob("month=*/*.parquet"))) <= 24

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from mrrkit.functions.parsing import parse_dates
+from mrrkit.operators.activation import tenure_activation_rate
 from mrrkit.operators.quality import primary_key_violations
 from mrrkit.sources import landing, sinks
 from mrrkit.sources.tables import (LANDING_CUSTOMERS_TABLE, assign_revenue_id,
@@ -41,9 +44,31 @@ def test_rename_and_ids(spark):
 
 def test_parse_dates(spark):
     df = spark.createDataFrame([("2024-02", " 2024-02-29 "), ("", "bad")], "a string, b string")
-    rows = parse_dates(df, ["a", "b"]).collect()
+    rows = parse_dates(df, ["a", "b"], invalid="null").collect()
     assert rows[0] == (dt.date(2024, 2, 1), dt.date(2024, 2, 29))
     assert rows[1] == (None, None)
+    assert parse_dates(df, ["a"]).collect()[1].a is None
+    with pytest.raises(Exception, match="b holds no date: bad"):
+        parse_dates(df, ["b"]).collect()
+
+
+def test_csv_lines_with_wrong_number_of_fields_are_rejected(spark, tmp_path):
+    (tmp_path / "r.csv").write_text(
+        "subscription_id,customer_id,month,monthly_fee,revenue_type,amount\n"
+        "S-1,1,2026-01,50,subscription,1,200.00\nS-2,2,2026-01\nS-3,3,2026-01,50,addon,\"1,200.00\"\n")
+    lines = landing.read_delivered_csv(spark, str(tmp_path / "r.csv"), list(landing.REVENUE_FIELDS))
+    parsed = landing.parse_revenue_lines(lines)
+    assert [(r.customer_id, str(r.amount)) for r in landing.accepted(parsed).collect()] == [(3, "1200.00")]
+    assert [r.reject_reason for r in landing.rejected(parsed).collect()] == ["wrong number of fields"] * 2
+
+
+def test_future_churn_date_changes_no_other_tenure(spark):
+    rows = [(i, dt.date(2024, 1, i), None) for i in range(1, 10)]
+    schema = "customer_id long, signup_date date, churn_date date"
+    def rate(extra, **options):
+        return tenure_activation_rate(spark.createDataFrame(rows + [extra], schema), **options).first()
+    assert rate((10, dt.date(2024, 1, 10), dt.date(2030, 1, 1))).activated_customers == 0
+    assert rate((10, dt.date(2024, 1, 10), dt.date(2024, 1, 11)), as_of="2024-03-01").activated_customers == 9
 
 
 def test_primary_key_violations(spark):
