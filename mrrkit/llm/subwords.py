@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,8 @@ from mrrkit.llm.tables import texts_of
 
 #: Chunks up to this length are remembered, and so many of them for each variant.
 REMEMBERED_LENGTH, REMEMBERED = 32, 60_000
+#: Up to this length a plain list serves as agenda faster than a heap.
+SHORT = 64
 
 
 class _Chunks(dict):
@@ -38,9 +42,9 @@ class PieceCoder:
     """Byte-pair merges over a sentencepiece model, with merges dropped by keyed hash.
 
     ``dropout`` is the chance that a candidate merge is skipped.  Whether it is depends
-    on the seed, the merged piece, its place in the chunk, and the chunk's variant,
-    which a hash of document and position picks out of ``variants``: a word can be
-    segmented in so many ways, and each is worked out once.
+    on a hash, keyed by the seed, of the merged piece and the chunk's variant.  The
+    variant is one of ``variants``, picked by a hash of document and position: a word
+    can be segmented in so many ways, and each is worked out once.
     """
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, variants: int = 4):
@@ -51,7 +55,7 @@ class PieceCoder:
             raise ValueError("decoding is exact only with a vocabulary that has all 256 byte pieces")
         special = {i for i in every if pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i)}
         names = {i: pieces.id_to_piece(i).replace("▁", " ") for i in every if i not in special}
-        self._rank = {name: (-pieces.get_score(i), i) for i, name in names.items()}
+        self._ids = {name: i for i, name in names.items()}
         self._spelled = {i: name.encode() for i, name in names.items()}
         self._spelled |= {i: bytes([b]) for b, i in self._bytes.items()}
         if any(" " in name.lstrip(" ") for name in names.values()):
@@ -59,43 +63,63 @@ class PieceCoder:
         # No merge crosses the start of a run of spaces or a character that no piece has.
         apart = "".join(c for c in "\n\t\r" if not any(c in name for name in names.values()))
         self._split = re.compile(f" *[^ {apart}]+| +|[{apart}]" if apart else " *[^ ]+| +").findall
-        self._limit, self._seed = int(dropout * 2**64), seed
-        self._variants = variants if dropout else 1
+        self._seed, self._variants = seed, variants if dropout else 1
+        merges = {name: -pieces.get_score(i) for i, name in names.items() if len(name) > 1}
+        self._costs = [{name: cost for name, cost in merges.items() if not self._skipped(name, v, dropout)}
+                       for v in range(self._variants)]
         self._chunks = [_Chunks(self, v) for v in range(self._variants)]
 
-    def _dropped(self, piece: str, place: int, variant: int) -> bool:
-        key = f"{variant} {place} {piece}".encode("utf-8", "replace")
-        return xxhash.xxh64_intdigest(key, self._seed) < self._limit
+    def _skipped(self, piece: str, variant: int, dropout: float) -> bool:
+        return xxhash.xxh64_intdigest(f"{variant} {piece}".encode(), self._seed) < dropout * 2**64
 
     def merge(self, chunk: str, variant: int = 0) -> list[int]:
         """Token ids of a chunk: the agenda takes the best-scored merge first, then the leftmost."""
-        n, rank = len(chunk), self._rank
+        split = self._merge_short if len(chunk) <= SHORT else self._merge_long
+        ids = []
+        for piece in split(chunk, self._costs[variant]):
+            if piece in self._ids:
+                ids.append(self._ids[piece])
+            else:
+                ids += [self._bytes[b] for b in piece.encode()]
+        return ids
+
+    @staticmethod
+    def _merge_short(chunk: str, costs: dict[str, float]) -> list[str]:
+        """The agenda is a list with the cost of merging each piece with the next."""
+        cost, parts = costs.get, list(chunk)
+        agenda = [cost(a + b, inf) for a, b in pairwise(parts)]
+        while agenda and (best := min(agenda)) < inf:
+            at = agenda.index(best)
+            parts[at] = piece = parts[at] + parts.pop(at + 1)
+            del agenda[at]
+            if at:
+                agenda[at - 1] = cost(parts[at - 1] + piece, inf)
+            if at < len(agenda):
+                agenda[at] = cost(piece + parts[at + 1], inf)
+        return parts
+
+    @staticmethod
+    def _merge_long(chunk: str, costs: dict[str, float]) -> Iterator[str]:
+        """The agenda is a heap, so that the time stays near the length of the chunk."""
+        n = len(chunk)
         ends, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        agenda = [(rank[chunk[i:i + 2]][0], i, i + 1, i + 2)
-                  for i in range(n - 1) if chunk[i:i + 2] in rank]
+        agenda = [(costs[chunk[i:i + 2]], i, i + 1, i + 2) for i in range(n - 1) if chunk[i:i + 2] in costs]
         heapify(agenda)
         while agenda:
             _, left, right, end = heappop(agenda)
             if ends[left] != right or ends[right] != end:
                 continue  # one of the two has been merged since
-            if self._limit and self._dropped(chunk[left:end], left, variant):
-                continue
             ends[left], ends[right] = end, 0
             if end < n:
                 before[end] = left
-                if found := rank.get(chunk[left:ends[end]]):
-                    heappush(agenda, (found[0], left, end, ends[end]))
-            if before[left] >= 0 and (found := rank.get(chunk[before[left]:end])):
-                heappush(agenda, (found[0], before[left], left, end))
-        ids, at = [], 0
+                if (cost := costs.get(chunk[left:ends[end]])) is not None:
+                    heappush(agenda, (cost, left, end, ends[end]))
+            if before[left] >= 0 and (cost := costs.get(chunk[before[left]:end])) is not None:
+                heappush(agenda, (cost, before[left], left, end))
+        at = 0
         while at < n:
-            piece = chunk[at:ends[at]]
-            if piece in rank:
-                ids.append(rank[piece][1])
-            else:
-                ids += [self._bytes[b] for b in piece.encode()]
+            yield chunk[at:ends[at]]
             at = ends[at]
-        return ids
 
     def encode(self, text: str, key: int = 0) -> list[int]:
         """Token ids; ``key`` (such as a document's id) varies what is dropped."""

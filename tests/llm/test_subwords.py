@@ -37,6 +37,15 @@ def test_any_text_survives_with_dropout(text, key):
     assert coder.decode(coder.encode(text, key)) == text.encode()
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.text("aeinrst .=é", max_size=80), st.integers(0, 3))
+def test_both_agendas_make_the_same_merges(chunk, variant):
+    coder = test_both_agendas_make_the_same_merges.__dict__.setdefault(
+        "coder", PieceCoder(open(PATH, "rb").read(), dropout=0.3, seed=5))
+    costs = coder._costs[variant]
+    assert coder._merge_short(chunk, costs) == list(coder._merge_long(chunk, costs))
+
+
 def test_dropout_varies_by_seed_and_place_and_repeats(model):
     text = "internationalization of transportation " * 20
     one, same, other = (PieceCoder(model, 0.3, seed) for seed in (1, 1, 2))
