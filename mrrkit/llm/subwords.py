@@ -30,7 +30,11 @@ class _Chunks(dict):
         self._coder, self._variant = coder, variant
 
     def __missing__(self, chunk: str) -> list[int]:
-        ids = self._coder.merge(chunk, self._variant)
+        parts = self._coder.parts(chunk)
+        if len(parts) == 1:
+            ids = self._coder.merge(chunk, self._variant)
+        else:
+            ids = [i for part in parts for i in self[part]]
         if len(chunk) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -65,6 +69,7 @@ class PieceCoder:
         self._split = re.compile(f" *[^ {apart}]+| +|[{apart}]" if apart else " *[^ ]+| +").findall
         self._seed, self._variants = seed, variants if dropout else 1
         merges = {name: -pieces.get_score(i) for i, name in names.items() if len(name) > 1}
+        self._joined = {pair for name in merges for pair in pairwise(name)}
         self._costs = [{name: cost for name, cost in merges.items() if not self._skipped(name, v, dropout)}
                        for v in range(self._variants)]
         self._chunks = [_Chunks(self, v) for v in range(self._variants)]
@@ -72,6 +77,11 @@ class PieceCoder:
     def _skipped(self, piece: str, variant: int, dropout: float) -> bool:
         return xxhash.xxh64_intdigest(f"{variant} {piece}".encode(), self._seed) < dropout * 2**64
 
+    def parts(self, chunk: str) -> list[str]:
+        """The chunk, cut between characters that stand side by side in no piece: no merge joins them."""
+        cuts = [i for i, pair in enumerate(pairwise(chunk), 1) if pair not in self._joined]
+        return [chunk[a:b] for a, b in pairwise([0, *cuts, len(chunk)])] if cuts else [chunk]
+
     def merge(self, chunk: str, variant: int = 0) -> list[int]:
         """Token ids of a chunk: the agenda takes the best-scored merge first, then the leftmost."""
         split = self._merge_short if len(chunk) <= SHORT else self._merge_long
