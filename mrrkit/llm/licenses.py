@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections import Counter
+from collections.abc import Callable
+from pathlib import Path
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,10 @@ NAMES = {
 OPENINGS = ["Licensed under", "Released under", "Distributed under", "This work is licensed under",
             "This software is released under"]
 
-#: Longer templates: whole licences, and the notices that projects put at the top of files.
+#: Whole licences, in files named after their SPDX identifiers.
+FOLDER = Path(__file__).parent / "license_texts"
+
+#: Other long templates: short licences, and the notices that projects put at the top of files.
 TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software without
@@ -68,94 +73,149 @@ TEXTS = {
         MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
         details.""",
 }
+TEXTS |= {"AGPL-3.0": TEXTS["GPL-3.0"].replace("GNU General", "GNU Affero General")}
+
+#: What the Affero licence has in place of section 13 of the GPL; otherwise they differ in little but the name.
+AFFERO = """13. Remote Network Interaction; Use with the GNU General Public License.
+    Notwithstanding any other provision of this License, if you modify the Program, your modified version
+    must prominently offer all users interacting with it remotely through a computer network (if your
+    version supports such interaction) an opportunity to receive the Corresponding Source of your version
+    by providing access to the Corresponding Source from a network server at no charge, through some
+    standard or customary means of facilitating copying of software. This Corresponding Source shall
+    include the Corresponding Source for any work covered by version 3 of the GNU General Public License
+    that is incorporated pursuant to the following paragraph.
+    Notwithstanding any other provision of this License, you have permission to link or combine any
+    covered work with a work licensed under version 3 of the GNU General Public License into a single
+    combined work, and to convey the resulting work. The terms of this License will continue to apply to
+    the part which is the covered work, but the work with which it is combined will remain governed by
+    version 3 of the GNU General Public License.
+    """
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a template, normalised as texts are."""
+    return re.sub(r"[\W_]+", " ", text.lower()).split()
 
 
 def pairs_of(text: str) -> list[str]:
-    """The distinct word pairs of a template, normalised as texts are."""
-    words = re.sub(r"[\W_]+", " ", text.lower()).split()
+    """The distinct word pairs of a template."""
+    words = words_of(text)
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
-def templates() -> list[tuple[str, list[str]]]:
-    """Licence and word pairs of every template."""
+def templates() -> list[tuple[str, str]]:
+    """Licence and text of every template."""
     notices = [(licence, f"{opening} {name}") for licence, names in NAMES.items()
                for name in names for opening in OPENINGS]
-    return [(licence, pairs_of(text)) for licence, text in [*notices, *TEXTS.items()]]
+    whole = {path.stem: path.read_text() for path in sorted(FOLDER.glob("*.txt"))}
+    before, after = re.split(r"13\. Use with.*?(?=14\. Revised)", whole["GPL-3.0"], flags=re.S)
+    renamed = [re.sub("GNU general", "GNU Affero general", part, flags=re.I) for part in (before, after)]
+    whole["AGPL-3.0"] = AFFERO.join(renamed)
+    return [*notices, *TEXTS.items(), *whole.items()]
 
 
-def telling_words(least: float) -> list[str]:
-    """Words of which every text that resembles a template contains at least one.
+def _key(pair: str) -> int:
+    """The hash that Spark's xxhash64 gives the two words of a pair."""
+    seed = 42
+    for word in pair.split():
+        seed = xxhash.xxh64_intdigest(word.encode(), seed)
+    return seed - 2**64 if seed >= 2**63 else seed
 
-    A text as similar as ``least`` shares so many of a template's pairs that it can't
-    miss all pairs with a telling word.  So a text without any needs no comparison.
-    """
-    told: set[str] = set()
-    for _, pairs in templates():
-        shared = least * len(pairs) / (2 - least)
-        rest = [p.split() for p in pairs if told.isdisjoint(p.split())]
-        while rest and len(rest) >= shared - 1e-9:
-            counts = Counter(word for pair in rest for word in set(pair))
-            told.add(max(counts, key=lambda w: (len(w) > 4, counts[w], w)))
-            rest = [p for p in rest if told.isdisjoint(p)]
-    return sorted(told)
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out only once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
-def _word_pairs(unit: Column) -> Column:
-    words = F.split(unit, " ")
-    following = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.array_distinct(F.filter(
-        F.zip_with(words, following, lambda a, b: F.concat_ws(" ", a, b)), lambda p: p.contains(" ")))
+
+def _passages(marks: Column, template: Column, least: float) -> Column:
+    """From every place where one can begin, the passage closest to the template, if it reaches ``least``.
+
+    ``marks`` are the places of the template's word pairs.  Taking in another such pair next to a
+    passage never makes it less similar, so passages begin and end where a run of them does.
+    """
+    size, longest = F.size(template["keys"]), F.floor(template["words"] * (2 - least) / least)
+    shortest = F.floor(size * least / (2 - least))
+
+    def edges(step: int) -> Column:
+        def at_edge(m: Column, i: Column) -> Column:
+            beside = F.when(i + step >= 0, F.get(marks, i + step)["at"])
+            return F.struct(m["at"].alias("at"), i.alias("i"), (~beside.eqNullSafe(m["at"] + step)).alias("edge"))
+        return F.filter(F.transform(marks, at_edge), lambda m: m["edge"])
+
+    def closest(first: Column, ends: Column) -> Column:
+        # Which end is best is judged with repeated pairs counted each time, which needs no sets.
+        def ranked(last: Column) -> Column:
+            count, length = last["i"] - first["i"] + 1, last["at"] - first["at"] + 1
+            value = 2 * F.least(count, template["words"] - 1) / (length + template["words"] - 1)
+            return F.struct(value.alias("value"), last["at"].alias("at"), last["i"].alias("i"))
+
+        def compared(last: Column) -> Column:
+            count, length = last["i"] - first["i"] + 1, last["at"] - first["at"] + 1
+            own = F.transform(F.slice(marks, first["i"] + 1, count), lambda m: m["key"])
+            return _with(F.size(F.array_distinct(own)), lambda shared: F.struct(
+                (3 * shared - (length - count) - size).alias("weight"), template["name"].alias("name"),
+                (2 * shared / (shared + length - count + size)).alias("dice"),
+                first["at"].alias("first"), last["at"].alias("last")))
+        near = F.filter(ends, lambda last: (last["at"] - first["at"]).between(shortest - 1, longest - 1))
+        return _with(F.array_max(F.transform(near, ranked)), lambda last: F.when(last["value"] >= least - 0.1, compared(last)))
+
+    def from_all(ends: Column) -> Column:
+        # Runs lie two places apart or more, which bounds how many ends are near.
+        near = lambda k: F.slice(ends, k + 1, (longest / 2).cast("int") + 1)
+        return F.transform(edges(-1), lambda first, k: closest(first, near(k)))
+    return F.filter(_with(edges(1), from_all), lambda p: p["dice"] >= least)
+
+
+def _apart(passages: Column) -> Column:
+    """The passages without those that overlap one of more weight.
+
+    The weight is twice the shared word pairs, less those that only one side has.  So a
+    whole licence outweighs the short notice inside it, and the right version a similar one.
+    """
+    def add(kept: Column, p: Column) -> Column:
+        free = ~F.exists(kept, lambda k: (k["first"] <= p["last"]) & (p["first"] <= k["last"]))
+        return F.when(free, F.concat(kept, F.array(p))).otherwise(kept)
+    return F.aggregate(F.reverse(F.array_sort(passages)), F.filter(passages, lambda p: F.lit(False)), add)
 
 
 def licenses(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Licences stated in every document: ``doc_id``, ``licenses``, ``best``, ``dice``.
 
-    Each line, each block between empty lines, and the whole text is compared with the
-    templates after normalisation (lower case, letters and digits only).  The Dice
-    coefficient counts the distinct word pairs they share, twice, over all that they
-    have.  Templates whose size alone rules out ``least`` are skipped.  ``licenses``
-    names the best template of each part that reaches it, in alphabetical order;
-    ``best`` is the closest of them and ``dice`` its value.
+    Passages of any length, across lines and paragraphs, are compared with the templates
+    after normalisation (lower case, letters and digits only).  The Dice coefficient
+    counts the distinct word pairs they share, twice, over those of the template and
+    those of the passage.  ``licenses`` names the templates that a passage reaches
+    ``least`` with, in alphabetical order; where passages overlap, only the one
+    with the most in common counts.  ``best`` is the closest of all and ``dice`` its value.
 
     Equal values go to the later name.  Texts that are null, empty or without a licence
     have an empty array and nulls.  Repeated rows are each reported.  An empty table
     gives an empty result.
     """
-    known = templates()
-    sizes = [len(pairs) for _, pairs in known]
-    low, high = min(sizes) * least / (2 - least), max(sizes) * (2 - least) / least
-    table = F.from_json(F.lit(json.dumps([{"name": n, "pairs": p} for n, p in known])),
-                        "array<struct<name string, pairs array<string>>>")
-    telling = rf"\b(?:{'|'.join(telling_words(least))})\b"
-
-    def tidy(part: Column) -> Column:
-        return F.trim(F.regexp_replace(part, r"\s+", " "))
-
-    def fits(part: Column) -> Column:
-        # A text of n words has n - 1 pairs at most; repeated pairs can only make it smaller.
-        return (F.length(part) >= 2 * low) & part.rlike(telling)
-
-    plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\n]+", " ")
-    parts = F.flatten(F.array(F.split("plain", "\n"), F.split("plain", r"\n\s*\n"), F.array("plain")))
-    pairs = F.transform(F.array_distinct(F.transform(F.filter(parts, fits), tidy)), _word_pairs)
-
-    def closest(own: Column) -> Column:
-        def possible(t: Column) -> Column:
-            n, m = F.size(own), F.size(t["pairs"])
-            return 2 * F.least(n, m) >= least * (n + m)
-
-        def compared(t: Column) -> Column:
-            shared = F.size(F.array_intersect(own, t["pairs"]))
-            return F.struct((2 * shared / (F.size(own) + F.size(t["pairs"]))).alias("dice"),
-                            t["name"].alias("name"))
-        return F.array_max(F.transform(F.filter(table, possible), compared))
-
-    sized = F.filter("pairs", lambda own: F.size(own).between(low, high))
-    found = F.filter(F.transform(sized, closest), lambda m: m["dice"] >= least)
-    best = F.array_max("found")
-    return (texts_of(docs).select("doc_id", plain.alias("plain"))
-            .select("doc_id", F.when(F.col("plain").rlike(telling), pairs).otherwise(
-                F.array().cast("array<array<string>>")).alias("pairs"))
-            .select("doc_id", found.alias("found"))
+    known = [{"name": name, "words": len(words_of(text)), "keys": [_key(pair) for pair in pairs_of(text)]}
+             for name, text in templates()]
+    table = F.from_json(F.lit(json.dumps(known)), "array<struct<name string, words int, keys array<bigint>>>")
+    every = ", ".join(f"{key}L" for key in {key for t in known for key in t["keys"]})
+
+    words = F.split(F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")), " ")
+    pairs = _with(words, lambda w: F.zip_with(
+        w, F.slice(w, F.lit(2), F.size(w)), lambda a, b: F.xxhash64(a, b)))
+    placed = F.transform(pairs, lambda key, at: F.struct(key.alias("key"), at.alias("at")))
+    marks = F.expr(f"filter(placed, m -> m.key in ({every}))")
+
+    def needed(t: Column) -> Column:
+        return least * F.size(t["keys"]) / (2 - least)
+
+    def stated(marks: Column, own: Column) -> Column:
+        def of(t: Column) -> Column:
+            shared = F.when(F.size(own) >= needed(t), F.array_intersect(own, t["keys"]))
+            return _with(shared, lambda s: F.when(F.size(s) >= needed(t), _with(
+                F.filter(marks, lambda m: F.array_contains(s, m["key"])), lambda m: _passages(m, t, least))))
+        return _apart(F.flatten(F.filter(F.transform(table, of), lambda p: p.isNotNull())))
+
+    own = F.array_distinct(F.transform("marks", lambda m: m["key"]))
+    best = F.array_max(F.transform("found", lambda p: F.struct(p["dice"], p["name"])))
+    return (texts_of(docs).select("doc_id", placed.alias("placed")).select("doc_id", marks.alias("marks"))
+            .select("doc_id", _with(own, lambda own: stated(F.col("marks"), own)).alias("found"))
             .select("doc_id", F.array_sort(F.array_distinct(F.transform("found", lambda m: m["name"])))
                     .alias("licenses"), best["name"].alias("best"), best["dice"].alias("dice")))
