@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,16 +12,62 @@ from pyspark.sql import functions as F
 from mrrkit.llm.tables import staged, texts_of
 
 #: Given names by gender and script.  A name is replaced by another one of its list.
-GIVEN_NAMES = {
-    "female, Latin": ["Alice", "Anna", "Carmen", "Clara", "Elena", "Emma", "Helen", "Ingrid", "Julia",
-                      "Laura", "Lucia", "Maria", "Marta", "Nora", "Paula", "Sophie"],
-    "male, Latin": ["Carlos", "Daniel", "David", "Hans", "Henri", "James", "John", "Karl", "Luis",
-                    "Martin", "Michael", "Paul", "Peter", "Pierre", "Robert", "Thomas"],
-    "female, Cyrillic": ["Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"],
-    "male, Cyrillic": ["Алексей", "Андрей", "Дмитрий", "Иван", "Михаил", "Николай", "Павел", "Сергей"],
-}
+GIVEN_NAMES = {kind: names.split() for kind, names in {
+    "female, Latin": """
+        Agnes Alice Alicia Amanda Amelia Amy Ana Andrea Angela Anja Anna Anne Antonia Astrid Barbara Beatriz
+        Birgit Brigitte Camille Carla Carmen Carol Caroline Catherine Charlotte Chiara Christine Clara
+        Claudia Cristina Deborah Diana Dorothy Elena Elisabeth Elizabeth Ella Emily Emma Esther Eva Fatima
+        Fiona Francesca Françoise Gabriela Giulia Hannah Heather Heike Helen Helena Ines Inès Ingrid Irene
+        Isabel Isabelle Jane Janet Jennifer Jessica Joan Johanna Julia Julie Karen Karin Katharina Katherine
+        Kathleen Katrin Kim Laura Lena Linda Lisa Louise Lucia Lucía Lucy Madeleine Manon Margaret Maria
+        María Marie Marina Marion Marta Martha Martina Mary Megan Melissa Michelle Monica Monika Nancy
+        Natalie Nathalie Nicole Nina Nora Olivia Pamela Patricia Paula Petra Pilar Priya Rachel Rebecca
+        Renate Rosa Ruth Sabine Samantha Sandra Sara Sarah Sharon Silvia Simone Sofia Sofía Sophia Sophie
+        Stephanie Susan Susanne Sylvie Teresa Theresa Ursula Valentina Valérie Vanessa Veronica Victoria
+        Virginia Wendy Yasmin""",
+    "male, Latin": """
+        Aaron Adam Adrian Ahmed Alain Alan Alberto Alejandro Alexander Alfred Ali Álvaro Andreas Andrew
+        André Anthony Antoine Antonio Arthur Benjamin Bernd Bernhard Brian Bruno Carlos Charles Christian
+        Christopher Claude Daniel David Dennis Diego Dieter Dirk Donald Edward Emil Emmanuel Enrique Eric
+        Erik Fernando Francisco François Frank Franz Fred Gabriel Gary George Georg Gerhard Gilles Giovanni
+        Giuseppe Gregory Guillaume Günter Hans Harald Harry Heinz Helmut Henri Henry Hugo Ian Ivan Jacob
+        Jacques James Jan Jason Javier Jean Jeffrey Jens Jerry Joachim Johann John Jonas Jonathan Jorge José
+        Joseph Joshua Juan Julien Jürgen Karl Keith Kenneth Kevin Klaus Lars Laurent Leo Leon Lorenzo Louis
+        Luca Lucas Luis Lukas Manfred Manuel Marc Marco Mario Markus Martin Mathieu Matthew Matthias Maurice
+        Max Michael Michel Miguel Mohamed Mohammed Nicholas Nicolas Nils Oliver Olivier Oscar Otto Pablo
+        Pascal Patrick Paul Pedro Peter Philip Philippe Pierre Rafael Ralf Raymond Richard Robert Roger
+        Roland Ronald Ryan Samuel Scott Sebastian Sergio Simon Stefan Stephen Steven Sven Théo Thierry
+        Thomas Timothy Tobias Uwe Vincent Walter Werner William Wolfgang Yves""",
+    "female, Cyrillic": """
+        Александра Алина Алла Анастасия Анна Валентина Вера Виктория Галина Дарья Екатерина Елена Елизавета
+        Ирина Ксения Лариса Людмила Марина Мария Надежда Наталья Нина Оксана Ольга Полина Светлана София
+        Тамара Татьяна Юлия""",
+    "male, Cyrillic": """
+        Александр Алексей Анатолий Андрей Антон Артём Борис Вадим Валерий Василий Виктор Виталий Владимир
+        Геннадий Григорий Денис Дмитрий Евгений Иван Игорь Илья Кирилл Константин Максим Михаил Никита
+        Николай Олег Павел Пётр Роман Сергей Юрий""",
+}.items()}
+#: Family names that tell that the capitalised word before them is a name too.
+FAMILY_NAMES = """
+    Adams Álvarez Allen Anderson Bauer Becker Bernard Bianchi Brown Campbell Carter Clark Collins Davies
+    Davis Díaz Dubois Dupont Durand Edwards Evans Fernández Ferrari Fischer Garcia García Gómez González
+    Gonzalez Green Hall Harris Hernández Hernandez Hoffmann Hughes Jackson Jiménez Johnson Jones
+    Kaufmann Khan Klein Kowalski Kumar Lambert Lee Lefebvre Leroy Lewis Lopez López Martinez Martínez
+    Meyer Miller Mitchell Moore Moreau Morris Müller Muñoz Murphy Nguyen Novak Patel Pérez Perez Petit
+    Phillips Ramírez Richter Roberts Robinson Rodriguez Rodríguez Romero Rossi Roux Ruiz Sánchez Sanchez
+    Schmidt Schmitt Schneider Schröder Schulz Schwarz Silva Singh Smith Taylor Thompson Torres Turner
+    Wagner Walker Watson Weber Williams Wilson Wright Zimmermann Иванов Иванова Кузнецов Кузнецова
+    Петров Петрова Попов Попова Смирнов Смирнова Соколов Соколова""".split()
 #: Titles that a family name follows.
 TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora"]
+#: What a name follows in salutations, introductions and signatures.
+OPENINGS = ["Dear", "Hi", "Hello", "Hallo", "Liebe", "Lieber", "Cher", "Chère", "Bonjour", "Querido", "Querida",
+            "Hola", "Estimado", "Estimada", "Уважаемый", "Уважаемая", "my name is", "My name is", "ich heiße",
+            "Ich heiße", "mein Name ist", "Mein Name ist", "m'appelle", "me llamo", "Me llamo", "меня зовут",
+            "Меня зовут", "egards", "incerely", "Grüßen", "Grüße", "ordialement", "aludos", "уважением"]
+#: Words that follow these without being names.
+NO_NAMES = ["Sir", "Madam", "All", "Everyone", "Team", "Customer", "Friend", "Friends", "World", "There", "Reader",
+            "Colleagues", "Damen", "Herren", "Kunde", "Client", "Cliente", "The", "This", "We", "It", "And", "If"]
 #: Syllables that family names are made of, by script.
 SYLLABLES = {
     "Latin": ["bal", "ber", "cor", "dan", "del", "fen", "gar", "hol", "kel", "lan", "mar", "nor", "pel",
@@ -28,20 +76,44 @@ SYLLABLES = {
                  "сол", "тар", "фил", "чер"],
 }
 
-_NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+
+
+def _one_of(words: Iterable[str]) -> str:
+    """A pattern for any of the words, which looks at the first letter once."""
+    rests = defaultdict(list)
+    for word in sorted(words, reverse=True):
+        rests[word[0]].append(word[1:])
+    return "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in rests.items())
+
+
+_NAMES = _one_of(name for names in GIVEN_NAMES.values() for name in names)
 _EMAIL = r"[A-Za-z0-9][\w.%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,5}\.[A-Za-z]{2,24}"
 _CARD = r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])"
 _PHONE = (r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
-          r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\.?\w)")
+          r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\.?\w)"
+          r"|\+(?=(?:[ .()-]{0,2}\d){8,15}(?!\.?\w))\d{1,3}(?:[ .-]?(?:\(\d{1,4}\) ?)?\d{1,4}){2,6}(?!\.?\w)"
+          # National forms: pairs as in France, area codes as in Britain and Germany, and the Russian 8.
+          r"|0\d(?:[ .-]?\d\d){4}(?![.-]?\w)"
+          r"|(?:0\d{2,4}|\(0\d{2,4}\))[ /-]{1,3}\d{3,4}[ -]?\d{3,4}(?![.-]?\w)"
+          r"|8[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]\d\d[ -]\d\d(?![.-]?\w)")
 _ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)"
 _SECRET = (r"AKIA[0-9A-Z]{16}(?!\w)"
            r"|(?i:password|passwd|secret|token|api_?key)\s{0,2}[=:]\s{0,2}[\"']?[^\s\"']{6,}")
-_GIVEN = rf"(?:{_NAMES})(?![\p{{L}}\p{{N}}])"
-_FAMILY = rf"(?=\p{{Lu}})(?<=(?:{_NAMES}|{'|'.join(TITLES)})\.?\s)\p{{Lu}}\p{{L}}+(?:-\p{{Lu}}\p{{L}}+)?"
+_END = r"(?![\p{L}\p{N}])"
+_GIVEN = rf"(?=\p{{Lu}})(?:{_NAMES}){_END}"
+_WORD = r"\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?"
+_LEADS = _one_of(OPENINGS)
+_NOT = rf"(?!(?:{_one_of(NO_NAMES + TITLES)}){_END})"
+#: After a given name or title; after an opening, and after the first name there; before and as a known family name.
+_FAMILY = (rf"(?=\p{{Lu}})(?:(?<=[\p{{L}}.]\s)(?<=(?:{_NAMES}|{_one_of(TITLES)})\.?\s){_WORD}"
+           rf"|{_NOT}(?<=[\p{{L}},]\s{{1,2}})(?<=(?:{_LEADS}),?\s{{1,2}}){_WORD}"
+           rf"|(?<=\p{{L}} )(?<=(?:{_LEADS}),?\s{{1,2}}{_NOT}\p{{Lu}}\p{{L}}{{1,15}} ){_WORD}"
+           rf"|(?<=\p{{L}} )(?<=(?<!\p{{L}})\p{{Lu}}\p{{L}}{{1,15}} )(?:{_one_of(FAMILY_NAMES)}){_END}"
+           rf"|{_NOT}\p{{Lu}}\p{{L}}+(?= (?:{_one_of(FAMILY_NAMES)}){_END}))")
 
 #: Everything that may be personal, where no word or number is going on.
 PERSONAL = (r"(?<![\p{L}\p{N}_+])(?:" +
-            "|".join([_EMAIL, _CARD, _PHONE, _ADDRESS, _SECRET, _FAMILY, _GIVEN]) + ")")
+            "|".join([_EMAIL, _CARD, _PHONE, _ADDRESS, _SECRET, _GIVEN, _FAMILY]) + ")")
 
 
 def _kind(value: Column) -> Column:
@@ -116,7 +188,7 @@ def _surrogate(kind: Column, value: Column, digest: Column) -> Column:
         F.array(*map(F.lit, (".example.com", ".example.net", ".example.org"))), _byte(digest, 63) % 3 + 1))
     card = F.concat(F.left(value, F.lit(1)), _scrambled(F.substr(value, F.lit(2), F.length(value) - 2), digest))
     check = (10 - _luhn_sum(F.concat(F.regexp_replace(card, r"\D", ""), F.lit("0"))) % 10) % 10
-    kept = F.regexp_extract(value, r"^(?:AKIA|.*?[=:]\s*[\"']?|\+\d+)", 0)
+    kept = F.regexp_extract(value, r"^(?:AKIA|.*?[=:]\s*[\"']?|\+\d{1,3}(?!\d)|\+\d|\(?0)", 0)
     rest = F.substr(value, F.length(kept) + 1, F.length(value))
     return (F.when(kind == "email", F.concat(_scrambled(F.substring_index(value, "@", 1), digest), F.lit("@"), domain))
             .when(kind == "address", F.array_join(octets, "."))
@@ -163,8 +235,10 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """Every text with its personal data replaced: ``doc_id``, ``text``, ``n_replaced``.
 
     Replaced are email addresses, phone and card numbers (with a valid check digit), IPv4
-    addresses, access keys and passwords, and names: given names of GIVEN_NAMES, and
-    family names after these or after a title.  A surrogate has the kind, script,
+    addresses, access keys and passwords, and names: given names of GIVEN_NAMES,
+    family names after these or after a title, capitalised pairs that end in one of
+    FAMILY_NAMES, and names in salutations, introductions and signatures.  Other
+    capitalised pairs stay, as most are places and organisations.  A surrogate has the kind, script,
     gender and format of what it stands for.  It depends on the value and the key only,
     so that equal values have equal surrogates in all documents, and different values
     have different ones: clashes are looked for over the whole corpus and drawn again.
