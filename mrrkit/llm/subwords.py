@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
-from math import inf
+from itertools import count, pairwise, takewhile
+from math import inf, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -16,42 +16,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mrrkit.llm.tables import texts_of
 
-#: Chunks up to this length are remembered, and so many of them for each variant.
-REMEMBERED_LENGTH, REMEMBERED = 32, 60_000
+#: Word parts up to this length are remembered, and so many of them.
+REMEMBERED_LENGTH, REMEMBERED = 32, 150_000
 #: Up to this length a plain list serves as agenda faster than a heap.
 SHORT = 64
 
 
-class _Chunks(dict):
-    """Token ids by chunk, for one variant; what is missing is worked out on access."""
+class _Remembered(dict):
+    """Results by argument; what is missing is worked out on access."""
 
-    def __init__(self, coder: "PieceCoder", variant: int):
+    def __init__(self, work: Callable):
         super().__init__()
-        self._coder, self._variant = coder, variant
-
-    def __missing__(self, chunk: str) -> list[int]:
-        parts = self._coder.parts(chunk)
-        if len(parts) == 1:
-            ids = self._coder.merge(chunk, self._variant)
-        else:
-            ids = [i for part in parts for i in self[part]]
-        if len(chunk) <= REMEMBERED_LENGTH:
+        self._work = work
+
+    def __missing__(self, of: str | tuple):
+        result = self._work(of)
+        if len(of if isinstance(of, str) else of[0]) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED:
                 self.clear()
-            self[chunk] = ids
-        return ids
+            self[of] = result
+        return result
 
 
 class PieceCoder:
     """Byte-pair merges over a sentencepiece model, with merges dropped by keyed hash.
 
-    ``dropout`` is the chance that a candidate merge is skipped.  Whether it is depends
-    on a hash, keyed by the seed, of the merged piece and the chunk's variant.  The
-    variant is one of ``variants``, picked by a hash of document and position: a word
-    can be segmented in so many ways, and each is worked out once.
+    ``dropout`` is the chance that a candidate merge is skipped as it leaves the agenda.
+    Whether it is depends on a hash, keyed by the seed, of the document, the place of the
+    word in it, and the candidate's turn in that word.  The hash gives the turns at which
+    merges are skipped.  Equal words with the same turns have equal tokens, so these are
+    remembered; most often nothing is skipped.
     """
 
-    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, variants: int = 4):
+    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         every = range(pieces.get_piece_size())
         self._bytes = {int(pieces.id_to_piece(i)[1:-1], 16): i for i in every if pieces.is_byte(i)}
@@ -67,51 +64,57 @@ class PieceCoder:
         # No merge crosses the start of a run of spaces or a character that no piece has.
         apart = "".join(c for c in "\n\t\r" if not any(c in name for name in names.values()))
         self._split = re.compile(f" *[^ {apart}]+| +|[{apart}]" if apart else " *[^ ]+| +").findall
-        self._seed, self._variants = seed, variants if dropout else 1
-        merges = {name: -pieces.get_score(i) for i, name in names.items() if len(name) > 1}
-        self._joined = {pair for name in merges for pair in pairwise(name)}
-        self._costs = [{name: cost for name, cost in merges.items() if not self._skipped(name, v, dropout)}
-                       for v in range(self._variants)]
-        self._chunks = [_Chunks(self, v) for v in range(self._variants)]
-
-    def _skipped(self, piece: str, variant: int, dropout: float) -> bool:
-        return xxhash.xxh64_intdigest(f"{variant} {piece}".encode(), self._seed) < dropout * 2**64
+        self._seed, self._kept = seed, log1p(-dropout) if dropout < 1 else -inf
+        self._costs = {name: -pieces.get_score(i) for i, name in names.items() if len(name) > 1}
+        self._joined = {pair for name in self._costs for pair in pairwise(name)}
+        self._parts = _Remembered(self.parts)
+        self._whole = _Remembered(self.merge)
+        self._skipping = _Remembered(lambda of: self.merge(*of))
 
     def parts(self, chunk: str) -> list[str]:
         """The chunk, cut between characters that stand side by side in no piece: no merge joins them."""
         cuts = [i for i, pair in enumerate(pairwise(chunk), 1) if pair not in self._joined]
         return [chunk[a:b] for a, b in pairwise([0, *cuts, len(chunk)])] if cuts else [chunk]
 
-    def merge(self, chunk: str, variant: int = 0) -> list[int]:
-        """Token ids of a chunk: the agenda takes the best-scored merge first, then the leftmost."""
+    def merge(self, chunk: str, skips: Collection[int] = ()) -> tuple[list[int], int]:
+        """Token ids of a chunk, and how many candidates left the agenda.
+
+        The agenda gives the best-scored merge first, then the leftmost.  Those whose turn
+        is in ``skips`` aren't made.
+        """
         split = self._merge_short if len(chunk) <= SHORT else self._merge_long
+        pieces, turns = split(chunk, self._costs, skips)
         ids = []
-        for piece in split(chunk, self._costs[variant]):
+        for piece in pieces:
             if piece in self._ids:
                 ids.append(self._ids[piece])
             else:
                 ids += [self._bytes[b] for b in piece.encode()]
-        return ids
+        return ids, turns
 
     @staticmethod
-    def _merge_short(chunk: str, costs: dict[str, float]) -> list[str]:
+    def _merge_short(chunk: str, costs: dict[str, float], skips: Collection[int] = ()) -> tuple[list[str], int]:
         """The agenda is a list with the cost of merging each piece with the next."""
-        cost, parts = costs.get, list(chunk)
+        cost, parts, turn = costs.get, list(chunk), 0
         agenda = [cost(a + b, inf) for a, b in pairwise(parts)]
         while agenda and (best := min(agenda)) < inf:
             at = agenda.index(best)
+            turn += 1
+            if turn - 1 in skips:
+                agenda[at] = inf
+                continue
             parts[at] = piece = parts[at] + parts.pop(at + 1)
             del agenda[at]
             if at:
                 agenda[at - 1] = cost(parts[at - 1] + piece, inf)
             if at < len(agenda):
                 agenda[at] = cost(piece + parts[at + 1], inf)
-        return parts
+        return parts, turn
 
     @staticmethod
-    def _merge_long(chunk: str, costs: dict[str, float]) -> Iterator[str]:
+    def _merge_long(chunk: str, costs: dict[str, float], skips: Collection[int] = ()) -> tuple[list[str], int]:
         """The agenda is a heap, so that the time stays near the length of the chunk."""
-        n = len(chunk)
+        n, turn = len(chunk), 0
         ends, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = [(costs[chunk[i:i + 2]], i, i + 1, i + 2) for i in range(n - 1) if chunk[i:i + 2] in costs]
         heapify(agenda)
@@ -119,6 +122,9 @@ class PieceCoder:
             _, left, right, end = heappop(agenda)
             if ends[left] != right or ends[right] != end:
                 continue  # one of the two has been merged since
+            turn += 1
+            if turn - 1 in skips:
+                continue
             ends[left], ends[right] = end, 0
             if end < n:
                 before[end] = left
@@ -126,25 +132,55 @@ class PieceCoder:
                     heappush(agenda, (cost, left, end, ends[end]))
             if before[left] >= 0 and (cost := costs.get(chunk[before[left]:end])) is not None:
                 heappush(agenda, (cost, before[left], left, end))
-        at = 0
+        at, parts = 0, []
         while at < n:
-            yield chunk[at:ends[at]]
+            parts.append(chunk[at:ends[at]])
             at = ends[at]
+        return parts, turn
+
+    def _hashes(self, key: int, n: int) -> np.ndarray:
+        """One hash for every place in a document."""
+        x = np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        x += np.uint64(xxhash.xxh64_intdigest(str(key), self._seed))
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return x ^ (x >> np.uint64(31))
+
+    def _merge_skipping(self, part: str, skip: int, place: int) -> list[int]:
+        """Token ids of a part whose first skipped merge has turn ``skip``."""
+        def turns_of() -> Iterator[int]:
+            turn = skip
+            for n in count():
+                yield turn
+                drawn = xxhash.xxh64_intdigest(n.to_bytes(4, "little"), place)
+                turn += 1 + int(log((drawn + 1) / 2**64) / self._kept)
+
+        if len(part) > REMEMBERED_LENGTH:
+            # There are fewer candidates than that: a merge brings two new ones at most.
+            return self.merge(part, set(takewhile(lambda turn: turn < 3 * len(part), turns_of())))[0]
+        skips, ids, turns = (), [], inf
+        for turn in turns_of():
+            if turn >= turns:
+                break
+            skips += (turn,)
+            ids, turns = self._skipping[part, skips]
+        return ids
 
     def encode(self, text: str, key: int = 0) -> list[int]:
         """Token ids; ``key`` (such as a document's id) varies what is dropped."""
         if not text:
             return []
-        chunks, ids = self._split(" " + text), []
-        if self._variants == 1:
-            picks = [0] * len(chunks)
-        else:
-            first = np.uint64(xxhash.xxh64_intdigest(str(key), self._seed))
-            mixed = (np.arange(len(chunks), dtype=np.uint64) + first) * np.uint64(0x9E3779B97F4A7C15)
-            picks = ((mixed >> np.uint64(33)) % np.uint64(self._variants)).tolist()
-        known = self._chunks
-        for pick, chunk in zip(picks, chunks):
-            ids += known[pick][chunk]
+        known, ids = self._whole, []
+        parts = [part for chunk in self._split(" " + text) for part in self._parts[chunk]]
+        if not self._kept:
+            for part in parts:
+                ids += known[part][0]
+            return ids
+        places = self._hashes(key, len(parts))
+        skips = np.log((places.astype(np.float64) + 1) / 2**64) / self._kept
+        for part, skip, place in zip(parts, skips.tolist(), places.tolist()):
+            whole, turns = known[part]
+            ids += whole if skip >= turns else self._merge_skipping(part, int(skip), place)
         return ids
 
     def decode(self, ids: Iterable[int]) -> bytes:

@@ -1,6 +1,7 @@
 """Subword encoding: equal to the library without dropout, lossless with it."""
 
 import os
+import random
 
 import pytest
 import sentencepiece
@@ -38,12 +39,11 @@ def test_any_text_survives_with_dropout(text, key):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.text("aeinrst .=é", max_size=80), st.integers(0, 3))
-def test_both_agendas_make_the_same_merges(chunk, variant):
+@given(st.text("aeinrst .=é", max_size=80), st.sets(st.integers(0, 40)))
+def test_both_agendas_make_the_same_merges(chunk, skips):
     coder = test_both_agendas_make_the_same_merges.__dict__.setdefault(
         "coder", PieceCoder(open(PATH, "rb").read(), dropout=0.3, seed=5))
-    costs = coder._costs[variant]
-    assert coder._merge_short(chunk, costs) == list(coder._merge_long(chunk, costs))
+    assert coder._merge_short(chunk, coder._costs, skips) == coder._merge_long(chunk, coder._costs, skips)
 
 
 def test_dropout_varies_by_seed_and_place_and_repeats(model):
@@ -54,6 +54,17 @@ def test_dropout_varies_by_seed_and_place_and_repeats(model):
     assert one.encode(text, 5) != one.encode(text, 6)
 
 
+def test_every_merge_is_skipped_at_its_rate(model):
+    coder, plain, pick = PieceCoder(model, 0.1, 17), PieceCoder(model), random.Random(4)
+    for word in ("the", "and", "in", "international"):
+        whole = plain.encode(word)
+        apart = sum(coder.encode(word, key) != whole for key in range(10_000))
+        drawn = ({turn for turn in range(40) if pick.random() < 0.1} for _ in range(10_000))
+        expected = sum(plain.merge(" " + word, skips)[0] != whole for skips in drawn)
+        assert expected > 500 and abs(apart - expected) < 250, word
+    assert len({tuple(coder.encode(word, key)) for key in range(1000)}) > 20
+
+
 def test_tables_round_trip(spark):
     rows = [(i, t, 1) for i, t in enumerate(TEXTS)] + [(90, None, 1), (91, "", 1), (None, "no id", 1), (0, TEXTS[0], 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
