@@ -12,6 +12,7 @@ from mrrkit.llm.decontamination import benchmark_overlap
 from mrrkit.llm.exact_dedup import exact_groups
 from mrrkit.llm.language_id import identified
 from mrrkit.llm.licenses import licenses
+from mrrkit.llm.packing import packed
 from mrrkit.llm.repeated_spans import without_repeats
 from mrrkit.llm.simhash import near_duplicates
 from mrrkit.llm.subwords import encoded, read_model
@@ -19,14 +20,19 @@ from mrrkit.llm.surrogates import with_surrogates
 from mrrkit.llm.tables import read_table
 from mrrkit.llm.toxicity import toxicity
 
-#: Vocabulary file in the folder that TOKENIZER_DIR names.
+#: Vocabulary files in the folder that TOKENIZER_DIR names.
 PIECES = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def piece_model(spark: SparkSession) -> bytes:
     return read_model(spark, f"file://{os.environ['TOKENIZER_DIR']}/{PIECES}")
 
 
+def byte_ranks(spark: SparkSession) -> bytes:
+    return read_model(spark, f"file://{os.environ['TOKENIZER_DIR']}/{BYTE_RANKS}")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 13 words or more that the documents share with benchmark items."""
     return benchmark_overlap(read_table(spark, data_dir, "documents"),
@@ -76,3 +82,10 @@ def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of the documents, learned from the labels table."""
     return toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents as sequences of 2,048 tokens, similar ones side by side."""
+    return packed(read_table(spark, data_dir, "documents"), byte_ranks(spark), length=2048).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")
