@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from mrrkit.llm.byte_pairs import END_OF_TEXT, byte_encoder
+from mrrkit.llm.byte_pairs import byte_encoder
 from mrrkit.llm.tables import staged, texts_of
 
 #: Length of the hashed vectors, coordinates they are projected to, and bits of each.
@@ -69,7 +69,7 @@ def tokenised(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     The ids are held as 16-bit numbers, half of what 32 bits would write and shuffle.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    if byte_encoder(vocabulary).n_vocab > 1 << 16:
+    if byte_encoder(vocabulary).end_of_text >= 1 << 16:
         raise ValueError("the vocabulary has more than 65,536 tokens")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +77,7 @@ def tokenised(docs: DataFrame, vocabulary: bytes) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), ROWS):
                 rows = batch.slice(first, ROWS)
-                ids = [np.append(encoder.encode_to_numpy(text, allowed_special={END_OF_TEXT}), np.uint32(1))
+                ids = [np.append(encoder.encode(text), np.uint32(1))
                        for text in rows.column("text").to_pylist()]
                 yield pa.record_batch({
                     "doc_id": rows.column("doc_id"), "place": pa.array(curve_places(ids)),

@@ -8,6 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mrrkit.llm.alignment import aligned
 from mrrkit.llm.decontamination import benchmark_overlap
 from mrrkit.llm.exact_dedup import exact_groups
 from mrrkit.llm.language_id import identified
@@ -15,6 +16,7 @@ from mrrkit.llm.licenses import licenses
 from mrrkit.llm.packing import packed
 from mrrkit.llm.repeated_spans import without_repeats
 from mrrkit.llm.simhash import near_duplicates
+from mrrkit.llm.spelling import spelling_variants
 from mrrkit.llm.subwords import encoded, read_model
 from mrrkit.llm.surrogates import with_surrogates
 from mrrkit.llm.tables import read_table
@@ -89,3 +91,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed(read_table(spark, data_dir, "documents"), byte_ranks(spark), length=2048).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level tokens of the documents correspond to their piece tokens."""
+    return aligned(read_table(spark, data_dir, "documents"), byte_ranks(spark), piece_model(spark))
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spelling variants among the words of the documents, one in 97 of them misspelt on purpose."""
+    return spelling_variants(read_table(spark, data_dir, "documents"), slip=97)

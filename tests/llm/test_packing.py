@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from mrrkit.llm import byte_pairs
 from mrrkit.llm.packing import curve_places, hilbert_places, packed
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
@@ -69,3 +70,14 @@ def test_similar_documents_lie_near_each_other():
     order = np.argsort(curve_places(documents))
     same = np.mean(order[1:] % 12 == order[:-1] % 12)
     assert same > 4 / 12  # a twelfth in any other order
+
+
+def test_long_runs_of_space_are_split_off_without_changing_tokens(ranks, monkeypatch):
+    encoder = byte_pairs.ByteEncoder(ranks)
+    texts = ["a" + " " * 300 + "b\n\n c", "\n\t " * 200, " " * 120 + "<|endoftext|>" + " " * 99 + "x", "x" + "\n" * 150]
+    plain = [encoder.encode(t).tolist() for t in texts]
+    monkeypatch.setattr(byte_pairs, "LONG", 20)
+    monkeypatch.setattr(byte_pairs, "LONG_SPACE", byte_pairs.re.compile(r"[\t\n ]{20,}"))
+    assert [encoder.encode(t).tolist() for t in texts] == plain
+    monkeypatch.undo()
+    assert len(encoder.encode(" " * 3_000_000 + "x")) == len(encoder.encode(" " * 2999 + " x")) + 2_997_000
