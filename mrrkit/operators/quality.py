@@ -64,6 +64,18 @@ def orphan_revenue_count(revenue: DataFrame, customers: DataFrame) -> DataFrame:
     return _orphan_rows(revenue, "customer_id", customers)
 
 
+def load_report(customers: DataFrame, subscriptions: DataFrame,
+                revenue: DataFrame) -> DataFrame:
+    """What a load brought in: ``check`` and ``row_count``, for a look after every load."""
+    counts = table_row_counts(customers, subscriptions, revenue).select(
+        F.concat(F.lit("rows in "), "table_name").alias("check"), "row_count")
+    found = {"customers without signup date": missing_signup_count(customers),
+             "subscription revenue without amount": missing_amount_count(revenue),
+             "revenue without known customer": orphan_revenue_count(revenue, customers)}
+    return reduce(DataFrame.unionByName, [counts, *[
+        df.select(F.lit(check).alias("check"), "row_count") for check, df in found.items()]])
+
+
 def foreign_key_violations(customers: DataFrame, subscriptions: DataFrame,
                            revenue: DataFrame) -> DataFrame:
     """Rows whose non-NULL reference has no parent, for the three relations."""

@@ -13,15 +13,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mrrkit.functions.expressions import MONEY
-from mrrkit.operators import cohorts, grain, revenue, segments
+from mrrkit.functions.parsing import parse_strictly
+from mrrkit.operators import cohorts, grain, quality, revenue, segments
 from mrrkit.session import run_folder
 from mrrkit.sources import landing, sinks, tables
 
 
+REVENUE_COLUMNS = tables.REVENUE_SCHEMA.names
+
+
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else run_folder(spark, name)
 
 
+def initial_csv_load(spark: SparkSession, customers_csv: str, subscriptions_csv: str,
+                     revenue_csv: str, out_dir: str | None = None) -> DataFrame:
+    """Load the three CSV exports a subscription business starts from; returns the ledger.
+
+    Fields bind by position, empty fields are NULL.  A line with a wrong number of
+    fields, or text that is no valid date or number, fails the load and leaves all
+    tables as they were.  Revenue dates move to the first of their month, and every
+    revenue line, repeated ones too, gets an id that depends on the lines alone
+    (see :func:`~mrrkit.sources.tables.assign_revenue_id`).
+
+    Publishes ``customers``, ``subscriptions``, ``revenue`` (by month) and
+    ``load_report``: row counts, and rows whose signup date, amount or customer is missing.
+    """
+    out = _out(spark, "initial_csv_load", out_dir)
+
+    def typed(path: str, kinds: dict[str, str]) -> DataFrame:
+        return parse_strictly(sinks.read_csv_by_position(spark, path, list(kinds)), kinds)
+
+    subscriptions = typed(subscriptions_csv, landing.SUBSCRIPTION_FIELDS)
+    lines = typed(revenue_csv, landing.REVENUE_FIELDS).withColumnRenamed("month", "revenue_date")
+    ledger = tables.assign_revenue_id(tables.normalize_revenue_month(lines), first_by="revenue_date")
+    sinks.write_snapshots({
+        f"{out}/customers": typed(customers_csv, landing.CUSTOMER_FIELDS),
+        f"{out}/subscriptions": tables.rename_columns(subscriptions, {"month": "subscription_month"}),
+        f"{out}/revenue": ledger.select(*REVENUE_COLUMNS)}, {f"{out}/revenue": ["revenue_date"]})
+
+    customers, subscriptions = (sinks.read_snapshot(spark, f"{out}/{name}") for name in ("customers", "subscriptions"))
+    revenue = sinks.read_snapshot(spark, f"{out}/revenue", tables.REVENUE_SCHEMA).select(*REVENUE_COLUMNS)
+    sinks.write_snapshot(quality.load_report(customers, subscriptions, revenue), f"{out}/load_report")
+    return revenue
+
+
 def load_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse delivered customer lines; quarantine rejects; write the typed table."""
     out = _out(spark, "load_customers", out_dir)
@@ -43,10 +79,6 @@ def load_subscriptions(spark: SparkSession, data_dir: str,
     return sinks.read_snapshot(spark, f"{out}/subscriptions")
 
 
-REVENUE_COLUMNS = ["revenue_id", "subscription_id", "customer_id", "revenue_date",
-                   "revenue_type", "monthly_fee", "amount"]
-
-
 def load_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse delivered revenue lines; quarantine rejects; append accepted rows
     to the revenue table, partitioned by revenue month.  Every accepted line

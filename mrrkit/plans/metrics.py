@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mrrkit.operators import activation, approx, cohorts, grain, quality, revenue, segments
+from mrrkit.operators import (activation, approx, cohorts, grain, outlook, plan_changes, quality,
+                              revenue, segments)
 from mrrkit.sources import tables
 from mrrkit.sources.tables import (read_customers, read_revenue, read_subscriptions,
                                    read_tables)
@@ -307,3 +308,29 @@ def churn_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_ltv_curve(read_customers(spark, data_dir), _revenue(spark, data_dir))
+
+
+# Plan changes and outlook
+
+def _plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_table(spark, data_dir, tables.PLAN_CHANGES_TABLE)
+
+
+def plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan_changes.plan_history(_plan_changes(spark, data_dir))
+
+
+def mrr_change_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan_changes.mrr_change_by_cause(_revenue(spark, data_dir), _plan_changes(spark, data_dir))
+
+
+def plan_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan_changes.plan_change_outcomes(_plan_changes(spark, data_dir), _revenue(spark, data_dir))
+
+
+def churn_survival_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.churn_survival_by_plan(read_customers(spark, data_dir))
+
+
+def early_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.early_value_forecast(read_customers(spark, data_dir), _revenue(spark, data_dir))

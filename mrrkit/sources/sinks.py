@@ -17,6 +17,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mrrkit.sources.tables import rename_columns
+
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
@@ -72,17 +74,32 @@ def _publish(spark: SparkSession, staging: str, root: str, version: int) -> bool
         fs.delete(claim, False)
 
 
+def write_snapshots(tables: dict[str, DataFrame],
+                    partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
+    """Publish the next version of several tables, given by path.
+
+    All are written before the first is published, so rows that fail the job leave
+    every table as it was.  Returns the path of each new version.
+    """
+    staged = {}
+    for path, df in tables.items():
+        root = path.rstrip("/")
+        staged[root] = f"{root}/_staging-{uuid.uuid4().hex}"
+        write_table(df, staged[root], partition_by=(partition_by or {}).get(path))
+    published = {}
+    for (path, df), (root, staging) in zip(tables.items(), staged.items()):
+        spark = df.sparkSession
+        version = (_versions(spark, root) or [0])[-1] + 1
+        while not _publish(spark, staging, root, version):
+            version += 1
+        published[path] = f"{root}/version={version}"
+    return published
+
+
 def write_snapshot(df: DataFrame, table_path: str,
                    partition_by: list[str] | None = None) -> str:
     """Publish ``df`` as the next version of the table; returns its path."""
-    spark = df.sparkSession
-    root = table_path.rstrip("/")
-    staging = f"{root}/_staging-{uuid.uuid4().hex}"
-    write_table(df, staging, partition_by=partition_by)
-    version = (_versions(spark, root) or [0])[-1] + 1
-    while not _publish(spark, staging, root, version):
-        version += 1
-    return f"{root}/version={version}"
+    return write_snapshots({table_path: df}, {table_path: partition_by})[table_path]
 
 
 def read_snapshot(spark: SparkSession, table_path: str,
@@ -129,6 +146,19 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
             .option("escape", '"').option("mode", "FAILFAST").csv(path))
 
 
+def read_csv_by_position(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """CSV files with a header line as text columns, named by their place.
+
+    Names in the header may be misspelt; they are replaced.  A line with more or
+    fewer fields than the header fails the job.
+    """
+    raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+           .option("mode", "FAILFAST").option("columnPruning", False).csv(path))
+    if len(raw.columns) != len(columns):
+        raise ValueError(f"{path} has {len(raw.columns)} columns, not {len(columns)}: {raw.columns}")
+    return rename_columns(raw, dict(zip(raw.columns, columns)))
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV delivery with a header, inferring column types (exploration)."""
     return (spark.read.option("header", True).option("inferSchema", True)

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mrrkit.functions.expressions import month_start
@@ -45,6 +46,7 @@ REVENUE_SCHEMA = T.StructType([
 CUSTOMERS_TABLE = "dim_customers"
 SUBSCRIPTIONS_TABLE = "dim_subscriptions"
 REVENUE_TABLE = "fact_revenue"
+PLAN_CHANGES_TABLE = "dim_plan_changes"
 LANDING_CUSTOMERS_TABLE = "landing_customers"
 LANDING_SUBSCRIPTIONS_TABLE = "landing_subscriptions"
 LANDING_REVENUE_TABLE = "landing_revenue"
@@ -108,12 +110,48 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed(mapping)
 
 
-def assign_revenue_id(df: DataFrame, column: str = "revenue_id") -> DataFrame:
-    """Give every row a unique 64-bit id without a shuffle or a global sort.
+# Hash buckets in which rows are numbered; each month has its own.
+BUCKETS = 1024
+# Copies of one row that a single task writes at most.
+COPIES = 100_000
 
-    Ids are unique and increase within each input partition, but are not
-    consecutive; no metric reads them beyond uniqueness.  Landed lines carry
-    their own ``record_id``, which the loaders use instead.
+
+def assign_revenue_id(df: DataFrame, column: str = "revenue_id",
+                      first_by: str | None = None) -> DataFrame:
+    """Number the rows 1, 2, 3, ... by what they hold.
+
+    The same rows get the same ids however they are split over files and
+    tasks; equal rows share a run of ids.  With ``first_by`` (the revenue
+    month) ids grow with that column, so rows of later months added later
+    leave all earlier ids as they are.
+
+    Equal rows are counted first, so that copies of one line, however many,
+    are a single row until they get their ids.  Distinct rows are sorted only
+    within hash buckets; the sizes of the buckets, at most ``BUCKETS`` for each
+    value of ``first_by``, give the number at which each bucket starts.
     """
-    from pyspark.sql import functions as F
-    return df.select(F.monotonically_increasing_id().alias(column), *df.columns)
+    content = df.columns
+    lead = F.col(first_by) if first_by else F.lit(0)
+    rows = (df.groupBy(*content).agg(F.count(F.lit(1)).alias("_copies"))
+            .select("*", lead.alias("_lead"),
+                    F.pmod(F.xxhash64(*content), F.lit(BUCKETS)).alias("_bucket")))
+    earlier = Window.orderBy("_lead", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy("_lead", "_bucket").agg(F.sum("_copies").alias("_size"))
+              .select(F.col("_lead").alias("_of"), F.col("_bucket").alias("_in"),
+                      F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start")))
+    before = (Window.partitionBy("_lead", "_bucket").orderBy(*content)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    first = F.col("_start") + F.coalesce(F.sum("_copies").over(before), F.lit(0)) + 1
+    numbered = (rows.join(F.broadcast(starts), rows["_lead"].eqNullSafe(F.col("_of"))
+                          & (F.col("_bucket") == F.col("_in")))
+                .withColumn("_first", first)
+                .withColumn("_last", F.col("_first") + F.col("_copies") - 1))
+
+    def spread(some: DataFrame) -> DataFrame:
+        return some.select(F.explode(F.sequence("_first", "_last")).alias(column), *content)
+
+    parts = (numbered.where(F.col("_copies") > COPIES)
+             .withColumn("_from", F.explode(F.sequence("_first", "_last", F.lit(COPIES))))
+             .withColumn("_last", F.least("_last", F.col("_from") + COPIES - 1))
+             .withColumn("_first", F.col("_from")).repartition("_first"))
+    return spread(numbered.where(F.col("_copies") <= COPIES)).unionByName(spread(parts))

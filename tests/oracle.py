@@ -12,7 +12,7 @@ import duckdb
 from mrrkit.sources import tables
 
 TABLES = [tables.CUSTOMERS_TABLE, tables.SUBSCRIPTIONS_TABLE, tables.REVENUE_TABLE,
-          tables.LANDING_CUSTOMERS_TABLE, tables.LANDING_SUBSCRIPTIONS_TABLE,
+          tables.PLAN_CHANGES_TABLE, tables.LANDING_CUSTOMERS_TABLE, tables.LANDING_SUBSCRIPTIONS_TABLE,
           tables.LANDING_REVENUE_TABLE]
 
 

@@ -6,12 +6,13 @@ import os
 
 import pytest
 
-from mrrkit.operators import activation, cohorts, grain, quality, revenue, segments
+from mrrkit.operators import (activation, cohorts, grain, outlook, plan_changes, quality, revenue,
+                              segments)
 from mrrkit.plans import metrics
 
 from oracle import assert_same_rows
 
-MODULES = [activation, cohorts, grain, quality, revenue, segments]
+MODULES = [activation, cohorts, grain, outlook, plan_changes, quality, revenue, segments]
 
 
 def _statements() -> dict[str, str]:
