@@ -75,15 +75,16 @@ def cohort_revenue_retention(customers: DataFrame, revenue: DataFrame) -> DataFr
     """Cohort revenue by age relative to the cohort's age-0 revenue, 4 places.
 
     Cohorts without an age-0 cell disappear; a zero or NULL base gives NULL.
-    The base table has one row per cohort and is broadcast.
+    The base is looked up by a window over the few cells of a cohort, so the
+    ledger is read once.
     """
     cells = (customer_month_revenue(customers, revenue)
              .where(F.col("cohort_month").isNotNull())
              .groupBy(*COHORT_KEYS)
              .agg(F.sum("monthly_revenue").cast(MONEY).alias("cohort_revenue")))
-    base = (cells.where(F.col("months_since_signup") == 0)
-            .select("cohort_month", F.col("cohort_revenue").alias("base_revenue")))
-    return (cells.join(F.broadcast(base), "cohort_month")
+    cohort, first = Window.partitionBy("cohort_month"), F.col("months_since_signup") == 0
+    return (cells.withColumn("base_revenue", F.max(F.when(first, F.col("cohort_revenue"))).over(cohort))
+            .withColumn("has_base", F.max(first).over(cohort)).where("has_base")
             .select(*COHORT_KEYS, "cohort_revenue",
                     ratio("cohort_revenue", "base_revenue", 4)
                     .alias("revenue_retention_rate"))

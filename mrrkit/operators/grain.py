@@ -31,6 +31,15 @@ def revenue_customer_months(revenue: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("rows")))
 
 
+def as_ledger(months: DataFrame) -> DataFrame:
+    """Customer-month sums in the shape of a ledger.
+
+    Every metric that only adds up amounts gives the same result on it as on the
+    ledger itself, which is many times larger.
+    """
+    return months.select("customer_id", "revenue_date", F.col("revenue").alias("amount"))
+
+
 def customer_totals(revenue: DataFrame) -> DataFrame:
     """One row per customer_id of the ledger (all NULL ids form one group).
 
@@ -49,8 +58,12 @@ def customer_value(revenue: DataFrame) -> DataFrame:
     ``avg_monthly_revenue`` is the mean amount per revenue row (not total over
     months), rounded half away from zero to 2 places.
     """
-    cm = revenue_customer_months(revenue)
-    return (cm.groupBy("customer_id")
+    return value_of_months(revenue_customer_months(revenue))
+
+
+def value_of_months(months: DataFrame) -> DataFrame:
+    """:func:`customer_value` from the rows of :func:`revenue_customer_months`."""
+    return (months.groupBy("customer_id")
             .agg(F.count("revenue_date").alias("active_months"),
                  F.sum("revenue").cast(MONEY).alias("total_revenue"),
                  ratio(F.sum("revenue"), F.sum("amount_rows"), 2)

@@ -139,7 +139,15 @@ def _segments_with_totals(revenue: DataFrame, buckets: int) -> DataFrame:
 
 def customer_value_segments(revenue: DataFrame, buckets: int = 5) -> DataFrame:
     """Customer value rows with each customer's segment."""
-    return _label(customer_value(revenue), "total_revenue", buckets)
+    return label_value(customer_value(revenue), buckets)
+
+
+def label_value(value: DataFrame, buckets: int = 5) -> DataFrame:
+    """Rows of :func:`customer_value` with each customer's segment.
+
+    ``value`` is read twice, for the cutoff and for the labels.
+    """
+    return _label(value, "total_revenue", buckets)
 
 
 def segment_revenue_share(revenue: DataFrame, buckets: int = 5) -> DataFrame:
@@ -161,8 +169,12 @@ def segment_profile(revenue: DataFrame, buckets: int = 5) -> DataFrame:
 
     ``avg_monthly_revenue`` averages the already rounded per-customer means.
     """
-    return (customer_value_segments(revenue, buckets)
-            .groupBy("user_segment")
+    return profile_of_segments(customer_value_segments(revenue, buckets))
+
+
+def profile_of_segments(labelled: DataFrame) -> DataFrame:
+    """:func:`segment_profile` from customer value rows that carry their segment."""
+    return (labelled.groupBy("user_segment")
             .agg(F.count(F.lit(1)).alias("users"),
                  exact_mean("active_months", 2).alias("avg_active_months"),
                  exact_mean("avg_monthly_revenue", 2).alias("avg_monthly_revenue"),
@@ -297,6 +309,6 @@ GROUP BY s.user_segment
 
 
 __all__ = ["LEAD_DIGITS", "REGULAR_USER", "kth_largest", "cutoff_from_totals",
-           "power_user_cutoff", "customer_segments", "customer_value_segments",
+           "label_value", "profile_of_segments", "power_user_cutoff", "customer_segments", "customer_value_segments",
            "segment_revenue_share", "segment_profile", "segment_plan_mix",
            "segment_ltv_curve", "segment_early_revenue"]

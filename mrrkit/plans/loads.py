@@ -151,23 +151,25 @@ def export_customer_month_revenue_csv(spark: SparkSession, data_dir: str,
 def metrics_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the customer-month table and the metric tables derived from it.
 
-    Writes ``customer_month_revenue``, ``customer_value_segments``, ``mrr``,
-    ``arpu`` and ``cohort_retention``, each replaced whole as a new snapshot
-    version, so readers never see a partial refresh and a rerun after a stop
-    republishes the same tables.  Cohort retention is derived from the
-    written timeline instead of joining the ledger again.
+    Writes ``revenue_months`` (revenue per customer and calendar month),
+    ``customer_month_revenue``, ``customer_value_segments``, ``mrr``, ``arpu`` and
+    ``cohort_retention``, each replaced whole as a new snapshot version, so
+    readers never see a partial refresh and a rerun after a stop republishes
+    the same tables.  The ledger is read once, for the first; all others start there.
     """
     out = _out(spark, "metrics_refresh", out_dir)
     t = tables.read_tables(spark, data_dir)
-    timeline_path = sinks.write_snapshot(
-        grain.customer_month_revenue(t.customers, t.revenue), f"{out}/customer_month_revenue")
-    timeline = spark.read.parquet(timeline_path)
-    sinks.write_snapshot(segments.customer_value_segments(t.revenue),
-                         f"{out}/customer_value_segments")
-    sinks.write_snapshot(revenue.mrr(t.revenue), f"{out}/mrr")
-    sinks.write_snapshot(revenue.arpu(t.revenue), f"{out}/arpu")
-    sinks.write_snapshot(cohorts.cohort_retention_from_timeline(t.customers, timeline),
-                         f"{out}/cohort_retention")
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        return spark.read.parquet(sinks.write_snapshot(df, f"{out}/{name}"))
+
+    months = store("revenue_months", grain.revenue_customer_months(t.revenue))
+    ledger = grain.as_ledger(months)
+    timeline = store("customer_month_revenue", grain.customer_month_revenue(t.customers, ledger))
+    store("customer_value_segments", segments.label_value(grain.value_of_months(months)))
+    store("mrr", revenue.mrr(ledger))
+    store("arpu", revenue.arpu(ledger))
+    store("cohort_retention", cohorts.cohort_retention_from_timeline(t.customers, timeline))
     return timeline
 
 

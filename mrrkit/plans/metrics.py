@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mrrkit.operators import (activation, approx, cohorts, grain, outlook, plan_changes, quality,
                               revenue, segments)
-from mrrkit.sources import tables
+from mrrkit.session import run_folder
+from mrrkit.sources import sinks, tables
 from mrrkit.sources.tables import (read_customers, read_revenue, read_subscriptions,
                                    read_tables)
 
@@ -22,6 +23,27 @@ def _revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.normalize_revenue_month(read_revenue(spark, data_dir))
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """A table written to the checkpoint folder and read back.
+
+    For metrics that need the ledger several times: they read it once, reduced to
+    customers or customer-months, and start from what was stored.
+    """
+    path = run_folder(spark, name)
+    sinks.write_table(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    months = grain.revenue_customer_months(_revenue(spark, data_dir))
+    return grain.as_ledger(_stored(spark, "revenue_months", months))
+
+
+def _labelled_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    value = grain.customer_value(_revenue(spark, data_dir))
+    return segments.label_value(_stored(spark, "customer_value", value))
+
+
 # Activation and churn
 
 def total_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +219,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.customer_value_segments(_revenue(spark, data_dir))
+    return _labelled_value(spark, data_dir)
 
 
 def segment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,19 +227,19 @@ def segment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_profile(_revenue(spark, data_dir))
+    return segments.profile_of_segments(_labelled_value(spark, data_dir))
 
 
 def segment_plan_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_plan_mix(read_customers(spark, data_dir), _revenue(spark, data_dir))
+    return segments.segment_plan_mix(read_customers(spark, data_dir), _revenue_by_month(spark, data_dir))
 
 
 def segment_ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_ltv_curve(read_customers(spark, data_dir), _revenue(spark, data_dir))
+    return segments.segment_ltv_curve(read_customers(spark, data_dir), _revenue_by_month(spark, data_dir))
 
 
 def segment_early_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_early_revenue(_revenue(spark, data_dir))
+    return segments.segment_early_revenue(_revenue_by_month(spark, data_dir))
 
 
 # Approximate

@@ -28,7 +28,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
+def versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Numbers of the published versions below a path, in order."""
     fs, root = _fs(spark, table_path)
     if not fs.exists(root):
         return []
@@ -41,13 +42,13 @@ def _versions(spark: SparkSession, table_path: str) -> list[int]:
 
 
 def latest_version_path(spark: SparkSession, table_path: str) -> str:
-    versions = _versions(spark, table_path)
-    if not versions:
+    published = versions(spark, table_path)
+    if not published:
         raise FileNotFoundError(f"no published version under {table_path}")
-    return f"{table_path.rstrip('/')}/version={versions[-1]}"
+    return f"{table_path.rstrip('/')}/version={published[-1]}"
 
 
-def _publish(spark: SparkSession, staging: str, root: str, version: int) -> bool:
+def publish(spark: SparkSession, staging: str, root: str, version: int) -> bool:
     """Rename a staged table to a version, unless another writer has or is taking it.
 
     Only one writer can create a version's claim file.  It looks for the version again
@@ -89,8 +90,8 @@ def write_snapshots(tables: dict[str, DataFrame],
     published = {}
     for (path, df), (root, staging) in zip(tables.items(), staged.items()):
         spark = df.sparkSession
-        version = (_versions(spark, root) or [0])[-1] + 1
-        while not _publish(spark, staging, root, version):
+        version = (versions(spark, root) or [0])[-1] + 1
+        while not publish(spark, staging, root, version):
             version += 1
         published[path] = f"{root}/version={version}"
     return published

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from mrrkit.plans import metrics
+import pytest
+
+from mrrkit.plans import loads, metrics
+from mrrkit.sources import sinks
 
 
 def _plan(df) -> str:
@@ -19,3 +22,34 @@ def test_mrr_bridge_joins_nothing_but_the_one_row_statistic(spark, small_dir):
 def test_metrics_read_only_the_columns_they_use(spark, small_dir):
     plan = _plan(metrics.mrr(spark, small_dir))
     assert "ReadSchema: struct<revenue_date:date,amount:decimal(10,2)>" in plan
+
+
+def _ledger_reads(df) -> int:
+    """Scans of the ledger, with joins that shuffle as those of large tables do."""
+    return sum("FileScan" in line and "fact_revenue" in line for line in _plan(df).splitlines())
+
+
+@pytest.fixture
+def written(spark, monkeypatch):
+    """Ledger reads of every table that a job writes on its way."""
+    reads, write = [], sinks.write_table
+    def count(df, *args, **options):
+        reads.append(_ledger_reads(df))
+        write(df, *args, **options)
+    monkeypatch.setattr(sinks, "write_table", count)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield reads
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("name", ["customer_value_segments", "segment_profile", "segment_plan_mix", "segment_ltv_curve",
+                                  "segment_early_revenue", "cohort_revenue_retention", "early_value_forecast",
+                                  "mrr_change_by_cause", "plan_change_outcomes"])
+def test_metrics_read_the_ledger_once(spark, small_dir, written, name):
+    final = _ledger_reads(getattr(metrics, name)(spark, small_dir))
+    assert sum(written) + final == 1
+
+
+def test_refresh_reads_the_ledger_once(spark, small_dir, written):
+    loads.metrics_refresh(spark, small_dir)
+    assert len(written) == 6 and sum(written) == 1

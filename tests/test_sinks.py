@@ -84,7 +84,7 @@ def test_partitioned_tables_without_rows_can_be_read(spark, tmp_path):
 def test_two_writers_never_share_a_version(spark, tmp_path, monkeypatch):
     table = str(tmp_path / "t")
     sinks.write_snapshot(spark.range(3), table)
-    monkeypatch.setattr(sinks, "_versions", lambda *_: [])  # a listing from before the first write
+    monkeypatch.setattr(sinks, "versions", lambda *_: [])  # a listing from before the first write
     second = sinks.write_snapshot(spark.range(5), table)
     monkeypatch.undo()
     assert second.endswith("version=2")
