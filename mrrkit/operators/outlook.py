@@ -67,8 +67,8 @@ def early_value_forecast(customers: DataFrame, revenue: DataFrame,
     ``later_revenue`` is NULL until the ninth of those months has passed.  A fifth of the
     customers, picked by a hash of their id, is held out to judge the forecast.
 
-    The medians, a few thousand at most, travel as one row.  Learning and forecasting
-    use the same columns, so that the ledger is read and shuffled once for both.
+    The medians, a few thousand at most, travel as one row.  ``revenue`` is read twice,
+    to learn and to forecast; customer-month sums will do for a large ledger.
     """
     last = F.lit(last_month).cast("date")
     months = F.col("months_since_signup")

@@ -355,4 +355,4 @@ def churn_survival_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outlook.early_value_forecast(read_customers(spark, data_dir), _revenue(spark, data_dir))
+    return outlook.early_value_forecast(read_customers(spark, data_dir), _revenue_by_month(spark, data_dir))
