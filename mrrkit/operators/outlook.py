@@ -1,13 +1,13 @@
-"""Looking ahead: how long customers stay, and what new ones will bring."""
+"""How long customers stay, when they pay back, and what new ones will bring."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mrrkit.functions.expressions import MONEY, month_age, month_start
+from mrrkit.functions.expressions import MONEY, month_age, month_start, ratio
 from mrrkit.functions.frames import attach_row
-from mrrkit.functions.sqltext import CUSTOMERS, age
+from mrrkit.functions.sqltext import CUSTOMERS, REVENUE, age, half_up
 from mrrkit.operators.grain import dated_customer_months
 from mrrkit.sources.tables import distinct_customers
 
@@ -47,6 +47,36 @@ def churn_survival_by_plan(customers: DataFrame, as_of: str = "2025-12-31") -> D
             .orderBy("plan_type", "months_since_signup"))
 
 
+def acquisition_payback(customers: DataFrame, revenue: DataFrame,
+                        before: str = "2025-01-01", months: int = 12) -> DataFrame:
+    """Share of each plan's customers who have earned back what it cost to win them.
+
+    Covers customers who signed up before ``before``, so that all their ``months`` are
+    known, payers or not.  A customer has paid back once all revenue so far, that from
+    before signup included, reaches the acquisition cost; later refunds don't undo it.
+    """
+    won = (distinct_customers(customers)
+           .where(F.col("acquisition_cost").isNotNull() & (F.col("signup_date") < F.lit(before).cast("date"))))
+    # Revenue from before signup counts from age 0 on, and there everyone has a row.
+    ages = dated_customer_months(won, revenue).select(
+        "customer_id", F.greatest("months_since_signup", F.lit(0)).alias("age"), "monthly_revenue").union(
+        won.select("customer_id", F.lit(0), F.lit(0))).groupBy("customer_id", "age").agg(F.sum("monthly_revenue").alias("revenue"))
+    so_far = (Window.partitionBy("customer_id").orderBy("age")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    reached = ages.where(F.col("age") <= months).withColumn("total", F.sum("revenue").over(so_far))
+    paid = (reached.join(won.select("customer_id", "plan_type", "acquisition_cost"), "customer_id")
+            .groupBy("customer_id", "plan_type")
+            .agg(F.min(F.when(F.col("total") >= F.col("acquisition_cost"), F.col("age"))).alias("paid_at")))
+    by_age = paid.groupBy("plan_type", "paid_at").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "months_since_signup", F.explode(F.sequence(F.lit(0), F.lit(months))))
+    return (by_age.groupBy("plan_type", "months_since_signup")
+            .agg(F.sum("n").alias("customers"),
+                 F.coalesce(F.sum(F.when(F.col("paid_at") <= F.col("months_since_signup"), F.col("n"))), F.lit(0))
+                 .alias("paid_back"))
+            .withColumn("payback_rate", ratio("paid_back", "customers", 4))
+            .orderBy("plan_type", "months_since_signup"))
+
+
 # Customers that a cell needs before its median is trusted.
 CELL_CUSTOMERS = 20
 
@@ -119,3 +149,17 @@ SELECT plan_type, CAST(m AS INTEGER) AS months_since_signup, at_risk, churned, c
        product(1 - churned / at_risk) OVER (PARTITION BY plan_type ORDER BY m) AS survival_rate
 FROM risks
 """
+
+ACQUISITION_PAYBACK_SQL = f"""
+WITH won AS (SELECT * FROM {CUSTOMERS} WHERE acquisition_cost IS NOT NULL AND signup_date < DATE '2025-01-01'),
+totals AS (
+  SELECT w.customer_id, w.plan_type, w.acquisition_cost, m,
+         coalesce(sum(r.amount) FILTER (WHERE {age('r.revenue_date', 'w.signup_date')} <= m), 0) AS total
+  FROM won w CROSS JOIN range(13) months(m) LEFT JOIN {REVENUE} r ON r.customer_id = w.customer_id GROUP BY ALL),
+paid AS (SELECT customer_id, min(m) AS paid_at FROM totals WHERE total >= acquisition_cost GROUP BY 1),
+counts AS (
+  SELECT plan_type, CAST(m AS INTEGER) AS months_since_signup, count(*) AS customers,
+         count(*) FILTER (WHERE paid_at <= m) AS paid_back
+  FROM won LEFT JOIN paid USING (customer_id) CROSS JOIN range(13) months(m) GROUP BY 1, 2)
+SELECT *, {half_up('paid_back', 'customers', 4)} AS payback_rate FROM counts
+"""

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mrrkit.functions.expressions import month_start
+from mrrkit.functions.expressions import MONEY, month_start
+from mrrkit.functions.parsing import clean_text
 from mrrkit.functions.sqltext import REVENUE, month
 from mrrkit.sources.tables import CUSTOMERS_SCHEMA, REVENUE_SCHEMA, SUBSCRIPTIONS_SCHEMA
 
@@ -64,6 +65,27 @@ def orphan_revenue_count(revenue: DataFrame, customers: DataFrame) -> DataFrame:
     return _orphan_rows(revenue, "customer_id", customers)
 
 
+def billing_reconciliation(subscriptions: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Billed subscription months whose charges don't add up to the fee.
+
+    Only revenue of type "subscription" counts, in any case and with spaces around it;
+    repeated rows count each time.  Returned are unpaid, underpaid and double-charged
+    months (``difference`` is what was received minus the fee), and, with a NULL
+    difference, months without fee and charges of unknown subscriptions.
+
+    Charges are added up before the join, those without subscription in one row.
+    """
+    kind = F.lower(clean_text(F.col("revenue_type")))
+    charges = (revenue.where(kind == "subscription").groupBy("subscription_id")
+               .agg(F.count(F.lit(1)).alias("charges"), F.sum("amount").alias("received")))
+    billed = subscriptions.select("subscription_id", "customer_id", "subscription_month", "monthly_fee")
+    received = F.coalesce("received", F.lit(0)).cast(MONEY)
+    return (billed.join(charges, "subscription_id", "full_outer")
+            .select(*billed.columns, F.coalesce("charges", F.lit(0)).alias("charges"), received.alias("received"),
+                    (received - F.col("monthly_fee")).cast(MONEY).alias("difference"))
+            .where(F.col("difference").isNull() | (F.col("difference") != 0)))
+
+
 def load_report(customers: DataFrame, subscriptions: DataFrame,
                 revenue: DataFrame) -> DataFrame:
     """What a load brought in: ``check`` and ``row_count``, for a look after every load."""
@@ -250,3 +272,15 @@ WHERE NOT EXISTS (SELECT 1 FROM fact_revenue r WHERE r.customer_id = s.customer_
 """
 
 NORMALIZE_REVENUE_MONTH_SQL = f"SELECT * FROM {REVENUE}"
+
+BILLING_RECONCILIATION_SQL = r"""
+WITH charges AS (
+  SELECT subscription_id, count(*) AS charges, sum(amount) AS received FROM fact_revenue
+  WHERE lower(regexp_replace(revenue_type, '^\s+|\s+$', '', 'g')) = 'subscription' GROUP BY 1),
+both_sides AS (
+  SELECT coalesce(s.subscription_id, c.subscription_id) AS subscription_id, s.customer_id, s.subscription_month,
+         s.monthly_fee, coalesce(c.charges, 0) AS charges, CAST(coalesce(c.received, 0) AS DECIMAL(20,2)) AS received
+  FROM dim_subscriptions s FULL JOIN charges c ON s.subscription_id = c.subscription_id)
+SELECT *, CAST(received - monthly_fee AS DECIMAL(20,2)) AS difference
+FROM both_sides WHERE received IS DISTINCT FROM monthly_fee
+"""

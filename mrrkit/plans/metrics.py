@@ -356,3 +356,11 @@ def churn_survival_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.early_value_forecast(read_customers(spark, data_dir), _revenue_by_month(spark, data_dir))
+
+
+def acquisition_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlook.acquisition_payback(read_customers(spark, data_dir), _revenue(spark, data_dir))
+
+
+def billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.billing_reconciliation(read_subscriptions(spark, data_dir), read_revenue(spark, data_dir))

@@ -12,7 +12,7 @@ from decimal import Decimal
 
 import pytest
 
-from mrrkit.operators import outlook, plan_changes
+from mrrkit.operators import outlook, plan_changes, quality
 from mrrkit.plans import metrics
 
 CHANGES = "change_id long, customer_id long, effective_month date, plan_type string, monthly_fee decimal(10,2)"
@@ -85,6 +85,32 @@ def test_survival_counts_those_who_have_not_left(spark):
                    (3, 1, 0, 0, pytest.approx(1 / 2)), (4, 1, 0, 0, pytest.approx(1 / 2))]
 
 
+def test_payback_counts_early_revenue_and_ignores_later_refunds(spark):
+    day = dt.date.fromisoformat
+    rows = [(1, "100", "2024-03-05"), (2, "100", "2024-03-05"), (3, "0", "2024-03-05"), (4, "9", "2024-03-31"),
+            (5, None, "2024-03-05"), (6, "9", "2025-01-01")]
+    customers = spark.createDataFrame([(i, None, day(s), c and Decimal(c)) for i, c, s in rows],
+                                      "customer_id long, plan_type string, signup_date date, acquisition_cost decimal(10,2)")
+    ledger = _ledger(spark, (1, "2024-02", "60"), (1, "2024-05", "40"), (1, "2024-06", "-90"), (2, "2024-03", "99.99"),
+                     (2, "2025-04", "5"), (4, "2024-01", "9"))
+    got = [tuple(r) for r in outlook.acquisition_payback(customers, ledger).collect()]
+    assert [r[:4] for r in got] == [(None, m, 4, 2 if m < 2 else 3) for m in range(13)]
+    assert str(got[2][4]) == "0.7500"
+
+
+def test_billing_differences(spark):
+    bills = spark.createDataFrame([(s, 1, None, f and Decimal(f)) for s, f in (
+        ("paid", "50"), ("unpaid", "50"), ("twice", "50"), ("no fee", None), ("free", "0"))],
+        "subscription_id string, customer_id long, subscription_month date, monthly_fee decimal(10,2)")
+    ledger = spark.createDataFrame([(s, t, a and Decimal(a)) for s, t, a in (
+        ("paid", " Subscription\t", "50"), ("paid", "addon", "7"), ("twice", "subscription", "50"), ("twice", "SUBSCRIPTION", "50"),
+        ("unpaid", "subscription", None), ("unknown", "subscription", "5"), (None, "subscription", "1"), (None, "subscription", "2"))],
+        "subscription_id string, revenue_type string, amount decimal(10,2)")
+    got = {r.subscription_id: (r.charges, int(r.received), r.difference and int(r.difference))
+           for r in quality.billing_reconciliation(bills, ledger).collect()}
+    assert got == {"unpaid": (1, 0, -50), "twice": (2, 100, 50), "no fee": (0, 0, None), "unknown": (1, 5, None), None: (2, 3, None)}
+
+
 def test_forecast_beats_the_median_on_customers_held_out(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     rows = metrics.early_value_forecast(spark, folder).toPandas()

@@ -59,7 +59,9 @@ def test_csv_lines_with_wrong_number_of_fields_are_rejected(spark, tmp_path):
     lines = landing.read_delivered_csv(spark, str(tmp_path / "r.csv"), list(landing.REVENUE_FIELDS))
     parsed = landing.parse_revenue_lines(lines)
     assert [(r.customer_id, str(r.amount)) for r in landing.accepted(parsed).collect()] == [(3, "1200.00")]
-    assert [r.reject_reason for r in landing.rejected(parsed).collect()] == ["wrong number of fields"] * 2
+    rejected = landing.rejected(parsed).collect()
+    assert [r.reject_reason for r in rejected] == ["wrong number of fields"] * 2
+    assert [r.raw_line for r in rejected] == ["S-1,1,2026-01,50,subscription,1,200.00", "S-2,2,2026-01"]
 
 
 def test_future_churn_date_changes_no_other_tenure(spark):
