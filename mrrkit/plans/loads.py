@@ -45,8 +45,12 @@ def initial_csv_load(spark: SparkSession, customers_csv: str, subscriptions_csv:
         return parse_strictly(sinks.read_csv_by_position(spark, path, list(kinds)), kinds)
 
     subscriptions = typed(subscriptions_csv, landing.SUBSCRIPTION_FIELDS)
-    lines = typed(revenue_csv, landing.REVENUE_FIELDS).withColumnRenamed("month", "revenue_date")
-    ledger = tables.assign_revenue_id(tables.normalize_revenue_month(lines), first_by="revenue_date")
+    lines = tables.normalize_revenue_month(
+        tables.rename_columns(typed(revenue_csv, landing.REVENUE_FIELDS), {"month": "revenue_date"}))
+    # Numbering reads the lines several times; stored, they are parsed once.
+    parsed = run_folder(spark, "revenue_lines")
+    sinks.write_table(lines, parsed)
+    ledger = tables.assign_revenue_id(spark.read.schema(lines.schema).parquet(parsed), first_by="revenue_date")
     sinks.write_snapshots({
         f"{out}/customers": typed(customers_csv, landing.CUSTOMER_FIELDS),
         f"{out}/subscriptions": tables.rename_columns(subscriptions, {"month": "subscription_month"}),
