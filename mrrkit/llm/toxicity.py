@@ -18,8 +18,8 @@ from mrrkit.llm.tables import staged, texts_of
 
 #: Labelled documents that a model learns from at most.
 TRAINING_ROWS = 20_000
-#: Lengths of the word beginnings that the lexicon holds, and its size at most.
-BEGINNINGS, LEXICON_SIZE = (4, 5, 6, 8), 2_000
+#: Lengths of the word beginnings that the lexicon holds; it has shorter words whole.
+BEGINNINGS = (4, 5, 6, 8)
 #: Words whose place in the lexicon a task remembers.
 REMEMBERED = 200_000
 #: Words apart that an insult and a second-person word may be.
@@ -90,19 +90,19 @@ def learned_lexicon(labelled: DataFrame) -> tuple[set[str], set[str]]:
     """Word beginnings that mark toxic texts: surely (nine in ten), and mildly (four times the usual share).
 
     They are counted once a document.  In so far as the texts are in many languages, so
-    is the lexicon.
+    is the lexicon.  It has every beginning that meets the shares, and is as small as
+    the labelled texts it comes from.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     begins = F.array_distinct(F.flatten(F.array(*[
         F.transform(F.filter(words, lambda w: F.length(w) >= size), lambda w: F.left(w, F.lit(size)))
-        for size in BEGINNINGS])))
+        for size in BEGINNINGS], F.filter(words, lambda w: F.length(w).between(1, min(BEGINNINGS) - 1)))))
     usual = labelled.agg(F.avg("toxic")).first()[0] or 0.0
     share = F.col("n_toxic") / F.col("n")
     found = (labelled.select("toxic", F.explode(begins).alias("begin"))
              .groupBy("begin").agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n"))
              .where((F.col("n_toxic") >= 4) & (share >= min(0.9, 4 * usual)))
-             .select("begin", "n_toxic", share.alias("share"))
-             .orderBy(F.desc("n_toxic"), "begin").limit(LEXICON_SIZE).collect())
+             .select("begin", share.alias("share")).collect())
     return ({r.begin for r in found if r.share >= 0.9}, {r.begin for r in found if r.share < 0.9})
 
 
