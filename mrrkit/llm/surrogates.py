@@ -67,7 +67,18 @@ OPENINGS = ["Dear", "Hi", "Hello", "Hallo", "Liebe", "Lieber", "Cher", "Chère",
             "Меня зовут", "egards", "incerely", "Grüßen", "Grüße", "ordialement", "aludos", "уважением"]
 #: Words that follow these without being names.
 NO_NAMES = ["Sir", "Madam", "All", "Everyone", "Team", "Customer", "Friend", "Friends", "World", "There", "Reader",
-            "Colleagues", "Damen", "Herren", "Kunde", "Client", "Cliente", "The", "This", "We", "It", "And", "If"]
+            "Colleagues", "Damen", "Herren", "Kunde", "Client", "Cliente", "The", "This", "We", "It", "And", "If",
+            "She", "He", "They", "You"]
+#: Given names that are places too, and words before which they are meant as places.
+PLACES = ["Adrian", "Charlotte", "Florence", "Francisco", "Jordan", "Santiago", "Sofia", "Victoria", "Virginia"]
+PLACED = ["in", "In", "of", "under", "Under", "near", "Near", "the", "The", "across", "Across", "throughout", "West"]
+#: Words that make a name behind or before them a place's.
+PLACE_STARTS = ["San", "Santa", "Santo", "Saint", "Sankt", "St", "Port", "Fort", "Mount"]
+PLACE_ENDS = ["Airport", "Avenue", "Bay", "Beach", "Boulevard", "Bridge", "City", "College", "County", "Falls", "Harbor",
+              "Harbour", "Hospital", "Island", "Islands", "Museum", "River", "Road", "Square", "Stadium", "Station",
+              "Street", "University", "Valley"]
+#: Given names that are months too, next to a number.
+MONTHS = ["Jan", "April", "June", "August", "Augusto"]
 #: Syllables that family names are made of, by script.
 SYLLABLES = {
     "Latin": ["bal", "ber", "cor", "dan", "del", "fen", "gar", "hol", "kel", "lan", "mar", "nor", "pel",
@@ -97,23 +108,32 @@ _PHONE = (r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
           r"|(?:0\d{2,4}|\(0\d{2,4}\))[ /-]{1,3}\d{3,4}[ -]?\d{3,4}(?![.-]?\w)"
           r"|8[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]\d\d[ -]\d\d(?![.-]?\w)")
 _ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)"
+_SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
+_ACCOUNT = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
+_ADDRESS_6 = (r"(?=[0-9A-Fa-f]{1,4}:[0-9A-Fa-f:]{0,34}:)"
+              r"(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+              r"|(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![\w:])")
 _SECRET = (r"AKIA[0-9A-Z]{16}(?!\w)"
            r"|(?i:password|passwd|secret|token|api_?key)\s{0,2}[=:]\s{0,2}[\"']?[^\s\"']{6,}")
 _END = r"(?![\p{L}\p{N}])"
-_GIVEN = rf"(?=\p{{Lu}})(?:{_NAMES}){_END}"
+_NO_PLACE = rf"(?!(?:{_one_of(PLACE_ENDS)}){_END})"
+_GIVEN = (rf"(?=\p{{Lu}})(?:{_NAMES}){_END}(?! (?:{_one_of(PLACE_ENDS)}){_END})"
+          rf"(?<!(?<!\p{{L}})(?:{'|'.join(PLACE_STARTS)})\.? (?:{_NAMES}))"
+          rf"(?<!(?<!\p{{L}})(?:{'|'.join(PLACED)}) (?:{'|'.join(PLACES)}))"
+          rf"(?<!\d\.? (?:{'|'.join(MONTHS)}))(?!(?<=(?<!\p{{L}})(?:{'|'.join(MONTHS)}))\.? \d)")
 _WORD = r"\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?"
 _LEADS = _one_of(OPENINGS)
 _NOT = rf"(?!(?:{_one_of(NO_NAMES + TITLES)}){_END})"
 #: After a given name or title; after an opening, and after the first name there; before and as a known family name.
-_FAMILY = (rf"(?=\p{{Lu}})(?:(?<=[\p{{L}}.]\s)(?<=(?:{_NAMES}|{_one_of(TITLES)})\.?\s){_WORD}"
+_FAMILY = (rf"(?=\p{{Lu}})(?:{_NOT}{_NO_PLACE}(?<=[\p{{L}}.]\s)(?<=(?:{_NAMES}|(?:{_one_of(TITLES)})\.?)\s){_WORD}"
            rf"|{_NOT}(?<=[\p{{L}},]\s{{1,2}})(?<=(?:{_LEADS}),?\s{{1,2}}){_WORD}"
-           rf"|(?<=\p{{L}} )(?<=(?:{_LEADS}),?\s{{1,2}}{_NOT}\p{{Lu}}\p{{L}}{{1,15}} ){_WORD}"
-           rf"|(?<=\p{{L}} )(?<=(?<!\p{{L}})\p{{Lu}}\p{{L}}{{1,15}} )(?:{_one_of(FAMILY_NAMES)}){_END}"
+           rf"|(?<=\p{{L}} )(?<=(?:{_LEADS}),?\s{{1,2}}{_NOT}\p{{Lu}}\p{{L}}{{1,30}} ){_WORD}"
+           rf"|(?<=\p{{L}} )(?<=(?<!\p{{L}})\p{{Lu}}\p{{L}}{{1,30}} )(?:{_one_of(FAMILY_NAMES)}){_END}"
            rf"|{_NOT}\p{{Lu}}\p{{L}}+(?= (?:{_one_of(FAMILY_NAMES)}){_END}))")
 
 #: Everything that may be personal, where no word or number is going on.
 PERSONAL = (r"(?<![\p{L}\p{N}_+])(?:" +
-            "|".join([_EMAIL, _CARD, _PHONE, _ADDRESS, _SECRET, _GIVEN, _FAMILY]) + ")")
+            "|".join([_EMAIL, _CARD, _PHONE, _SOCIAL, _ADDRESS, _ADDRESS_6, _ACCOUNT, _SECRET, _GIVEN, _FAMILY]) + ")")
 
 
 def _kind(value: Column) -> Column:
@@ -121,7 +141,10 @@ def _kind(value: Column) -> Column:
     octets = F.split(value, r"\.")
     return (F.when(value.contains("@") & whole(_EMAIL), "email")
             .when(whole(_ADDRESS), F.when(F.forall(octets, lambda o: o.cast("int") <= 255), "address"))
+            .when(whole(_ADDRESS_6), "address 6")
             .when(whole(_SECRET), "secret")
+            .when(whole(_SOCIAL), "social")
+            .when(whole(_ACCOUNT), F.when(_account_rest(value) == 1, "account"))
             .when(whole(_CARD) & (_luhn_sum(F.regexp_replace(value, r"\D", "")) % 10 == 0), "card")
             .when(whole(_PHONE), "phone")
             .when(whole(_GIVEN), "given")
@@ -136,6 +159,17 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), worth), F.lit(0), lambda a, b: a + b)
 
 
+def _account_rest(account: Column) -> Column:
+    """An account number's rest by 97, which is 1 if its check digits are right; letters count from 10 on."""
+    signs = F.regexp_replace(account, " ", "")
+    turned = F.concat(F.substr(signs, F.lit(5)), F.left(signs, F.lit(4)))
+
+    def longer(rest: Column, sign: Column) -> Column:
+        return F.when(sign.between("0", "9"), rest * 10 + sign.cast("int")).otherwise(
+            rest * 100 + F.ascii(sign) - 55) % 97
+    return F.aggregate(F.split(turned, ""), F.lit(0), longer)
+
+
 def _byte(digest: Column, i: Column | int) -> Column:
     """The i-th byte of a digest in hex, 0 to 255; after the last comes the first again."""
     place = (i if isinstance(i, Column) else F.lit(i)) % 64
@@ -147,13 +181,13 @@ def _scrambled(value: Column, digest: Column, digits: int = 10) -> Column:
 
     With ``digits`` below 10, the smallest digits aren't used.  Hexadecimal stays so.
     """
-    letters = F.when(value.rlike(r"^[0-9a-f]+$"), 6).otherwise(26)
+    letters = F.when(value.rlike(r"^(?:[0-9a-f]+|[0-9A-Fa-f:]*:[0-9A-Fa-f:]*)$"), 6).otherwise(26)
 
     def other(sign: Column, i: Column) -> Column:
         byte = _byte(digest, i)
         return (F.when(sign.between("0", "9"), (byte % digits + (10 - digits)).cast("string"))
                 .when(sign.between("a", "z"), F.char(byte % letters + ord("a")))
-                .when(sign.between("A", "Z"), F.char(byte % 26 + ord("A"))).otherwise(sign))
+                .when(sign.between("A", "Z"), F.char(byte % letters + ord("A"))).otherwise(sign))
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
@@ -188,10 +222,16 @@ def _surrogate(kind: Column, value: Column, digest: Column) -> Column:
         F.array(*map(F.lit, (".example.com", ".example.net", ".example.org"))), _byte(digest, 63) % 3 + 1))
     card = F.concat(F.left(value, F.lit(1)), _scrambled(F.substr(value, F.lit(2), F.length(value) - 2), digest))
     check = (10 - _luhn_sum(F.concat(F.regexp_replace(card, r"\D", ""), F.lit("0"))) % 10) % 10
+    account = F.concat(F.left(value, F.lit(2)), F.lit("00"), _scrambled(F.substr(value, F.lit(5)), digest))
+    account = F.concat(F.left(account, F.lit(2)), F.lpad((98 - _account_rest(account)).cast("string"), 2, "0"),
+                       F.substr(account, F.lit(5)))
     kept = F.regexp_extract(value, r"^(?:AKIA|.*?[=:]\s*[\"']?|\+\d{1,3}(?!\d)|\+\d|\(?0)", 0)
     rest = F.substr(value, F.length(kept) + 1, F.length(value))
     return (F.when(kind == "email", F.concat(_scrambled(F.substring_index(value, "@", 1), digest), F.lit("@"), domain))
             .when(kind == "address", F.array_join(octets, "."))
+            .when(kind == "address 6", _scrambled(value, digest, digits=9))
+            .when(kind == "social", _scrambled(value, digest, digits=8))
+            .when(kind == "account", account)
             .when(kind == "card", F.concat(card, check.cast("string")))
             .when(kind == "secret", F.concat(kept, _scrambled(rest, digest)))
             .when(kind == "phone", F.concat(kept, _scrambled(rest, digest, digits=8)))
@@ -219,7 +259,8 @@ def _redrawn(values: DataFrame, key: str) -> DataFrame:
                   .withColumn("clash", (F.col("rank") > 1) | F.col("real").isNotNull()))
         again = F.col("attempt") + F.col("clash").cast("int")
         like = (F.when(F.col("kind") == "address", "100.100.100.100")
-                .when(F.col("kind").isin("phone", "secret") & (again > 5), F.concat("surrogate", F.lit("0")))
+                .when(F.col("kind") == "address 6", ":".join(["1000"] * 8))
+                .when(F.col("kind").isin("phone", "secret", "social") & (again > 5), F.concat("surrogate", F.lit("0")))
                 .otherwise(F.col("surrogate")))
         drawn = _surrogate(F.col("kind"), like,
                            _digest(key, F.col("kind"), F.col("digest"), again))
@@ -235,8 +276,9 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """Every text with its personal data replaced: ``doc_id``, ``text``, ``n_replaced``.
 
     Replaced are email addresses, phone and card numbers (with a valid check digit), IPv4
-    addresses, access keys and passwords, and names: given names of GIVEN_NAMES,
-    family names after these or after a title, capitalised pairs that end in one of
+    and IPv6 addresses, American social security numbers, bank accounts (IBAN with valid check
+    digits), access keys and passwords, and names: given names of GIVEN_NAMES, unless the
+    words around them make them places or months, family names after these or after a title, capitalised pairs that end in one of
     FAMILY_NAMES, and names in salutations, introductions and signatures.  Other
     capitalised pairs stay, as most are places and organisations.  A surrogate has the kind, script,
     gender and format of what it stands for.  It depends on the value and the key only,
