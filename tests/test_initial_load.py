@@ -8,8 +8,9 @@ from decimal import Decimal
 
 import pytest
 
+from mrrkit.functions.parsing import parse_strictly
 from mrrkit.plans.loads import initial_csv_load
-from mrrkit.sources import sinks, tables
+from mrrkit.sources import landing, sinks, tables
 
 # The files are made up for the tests; their headers are misspelt on purpose.
 CUSTOMERS = """customer_id,signup_date,plan_type,montlhy_fee,acquisiton_cost,churn_date
@@ -55,6 +56,13 @@ def test_typed_rows_and_report(spark, tmp_path):
         "subscription revenue without amount": 1, "revenue without known customer": 3}
 
 
+def test_fields_are_typed_without_rewriting_text_by_patterns(spark):
+    lines = spark.createDataFrame([("S-1", "1", "2024-02", "500", "subscription", "1,500.00")], list(landing.REVENUE_FIELDS))
+    typed = parse_strictly(lines, landing.REVENUE_FIELDS)
+    assert "regexp_replace" not in typed._jdf.queryExecution().analyzed().toString()
+    assert tuple(typed.first()) == ("S-1", 1, dt.date(2024, 2, 1), Decimal("500.00"), "subscription", Decimal("1500.00"))
+
+
 def test_ids_do_not_depend_on_how_files_are_split(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "BUCKETS", 4)
     lines = [f"S-{i % 40},{i % 7},2024-0{i % 3 + 1}-0{i % 5 + 1},50,addon,{i % 11}" for i in range(900)]
