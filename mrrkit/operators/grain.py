@@ -70,12 +70,23 @@ def value_of_months(months: DataFrame) -> DataFrame:
                  .alias("avg_monthly_revenue")))
 
 
+def _by_customer(months: DataFrame) -> DataFrame:
+    """Customer-months dealt by customer over all of the session's shuffle partitions.
+
+    They pack so well that partitions merged up to a size in bytes would hold millions
+    of rows, and joining and adding them up takes many times their packed size in memory.
+    A partition count that is asked for is kept as it is.
+    """
+    partitions = int(months.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return months.repartition(partitions, "customer_id")
+
+
 def _timeline(customers: DataFrame, revenue: DataFrame) -> DataFrame:
     cm = (revenue.where(F.col("customer_id").isNotNull())
           .groupBy("customer_id", "revenue_date")
           .agg(F.sum("amount").alias("revenue")))
     signups = distinct_customers(customers).select("customer_id", "signup_date")
-    return (cm.join(signups, "customer_id")
+    return (_by_customer(cm).join(signups, "customer_id")
             .select("customer_id",
                     month_start("signup_date").alias("cohort_month"),
                     month_age("revenue_date").alias("months_since_signup"),

@@ -24,6 +24,11 @@ def test_metrics_read_only_the_columns_they_use(spark, small_dir):
     assert "ReadSchema: struct<revenue_date:date,amount:decimal(10,2)>" in plan
 
 
+@pytest.mark.parametrize("name", ["early_vs_lifetime_value"])
+def test_customer_months_stay_dealt_over_all_partitions(spark, small_dir, name):
+    assert "REPARTITION_BY_NUM" in _plan(getattr(metrics, name)(spark, small_dir))
+
+
 def _ledger_reads(df) -> int:
     """Scans of the ledger, with joins that shuffle as those of large tables do."""
     return sum("FileScan" in line and "fact_revenue" in line for line in _plan(df).splitlines())
