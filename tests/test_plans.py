@@ -24,7 +24,7 @@ def test_metrics_read_only_the_columns_they_use(spark, small_dir):
     assert "ReadSchema: struct<revenue_date:date,amount:decimal(10,2)>" in plan
 
 
-@pytest.mark.parametrize("name", ["early_vs_lifetime_value", "cohort_revenue_retention"])
+@pytest.mark.parametrize("name", ["early_vs_lifetime_value", "cohort_revenue_retention", "retention_by_plan"])
 def test_customer_months_stay_dealt_over_all_partitions(spark, small_dir, name):
     assert "REPARTITION_BY_NUM" in _plan(getattr(metrics, name)(spark, small_dir))
 
