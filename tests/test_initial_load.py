@@ -77,6 +77,11 @@ def test_ids_do_not_depend_on_how_files_are_split(spark, tmp_path, monkeypatch):
     assert set(_rows(one)) < set(_rows(later))
 
 
+def test_sizes_of_buckets_are_counted_without_grouping_whole_rows(spark):
+    plan = tables.assign_revenue_id(spark.range(3).toDF("a"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("AS _copies") == 2  # rows with few copies, and those with many
+
+
 @pytest.mark.parametrize("line, message", [
     ("S-1,1,2024-02-30,500,subscription,500", "month holds no date: 2024-02-30"),
     ("S-1,1,2024-02,500,subscription,n/a", "amount holds no money: n/a"),
