@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from mrrkit.functions.expressions import MONEY, month_age, month_start, ratio
 from mrrkit.functions.sqltext import CUSTOMERS, REVENUE, age, cents, half_up, month
-from mrrkit.operators.grain import customer_month_revenue, dated_customer_months
+from mrrkit.operators.grain import (cohort_customer_months, customer_month_revenue,
+                                    dated_customer_months)
 from mrrkit.operators.grain import CUSTOMER_MONTH_REVENUE_SQL
 from mrrkit.sources.tables import distinct_customers
 
@@ -78,8 +79,7 @@ def cohort_revenue_retention(customers: DataFrame, revenue: DataFrame) -> DataFr
     The base is looked up by a window over the few cells of a cohort, so the
     ledger is read once.
     """
-    cells = (customer_month_revenue(customers, revenue)
-             .where(F.col("cohort_month").isNotNull())
+    cells = (cohort_customer_months(customers, revenue)
              .groupBy(*COHORT_KEYS)
              .agg(F.sum("monthly_revenue").cast(MONEY).alias("cohort_revenue")))
     cohort, first = Window.partitionBy("cohort_month"), F.col("months_since_signup") == 0

@@ -11,7 +11,7 @@ customer and month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrkit.functions.expressions import MONEY, month_age, month_start, ratio
@@ -81,16 +81,30 @@ def _by_customer(months: DataFrame) -> DataFrame:
     return months.repartition(partitions, "customer_id")
 
 
-def _timeline(customers: DataFrame, revenue: DataFrame) -> DataFrame:
+def _joined_months(customers: DataFrame, revenue: DataFrame, *attributes: str) -> DataFrame:
     cm = (revenue.where(F.col("customer_id").isNotNull())
           .groupBy("customer_id", "revenue_date")
           .agg(F.sum("amount").alias("revenue")))
-    signups = distinct_customers(customers).select("customer_id", "signup_date")
-    return (_by_customer(cm).join(signups, "customer_id")
-            .select("customer_id",
-                    month_start("signup_date").alias("cohort_month"),
-                    month_age("revenue_date").alias("months_since_signup"),
-                    F.col("revenue").cast(MONEY).alias("monthly_revenue")))
+    signups = distinct_customers(customers).select("customer_id", "signup_date", *attributes)
+    return _by_customer(cm).join(signups, "customer_id")
+
+
+def _timeline(months: DataFrame, *attributes: str) -> DataFrame:
+    return months.select("customer_id", *attributes,
+                         month_start("signup_date").alias("cohort_month"),
+                         month_age("revenue_date").alias("months_since_signup"),
+                         F.col("revenue").cast(MONEY).alias("monthly_revenue"))
+
+
+def cohort_customer_months(customers: DataFrame, revenue: DataFrame, *attributes: str) -> DataFrame:
+    """The rows of :func:`customer_month_revenue` whose cohort is known.
+
+    ``attributes`` are further columns of ``customers`` to keep.  With a signup date
+    each revenue month has its own age, and revenue without a date is one row of
+    unknown age, so the joined customer-months are already the answer.
+    """
+    signed_up = customers.where(F.col("signup_date").isNotNull())
+    return _timeline(_joined_months(signed_up, revenue, *attributes), *attributes)
 
 
 def dated_customer_months(customers: DataFrame, revenue: DataFrame) -> DataFrame:
@@ -101,8 +115,7 @@ def dated_customer_months(customers: DataFrame, revenue: DataFrame) -> DataFrame
     answer and no union with undated rows is planned.  Metrics that only look
     at ages read this instead of the full timeline.
     """
-    return _timeline(customers.where(F.col("signup_date").isNotNull()),
-                     revenue.where(F.col("revenue_date").isNotNull()))
+    return cohort_customer_months(customers, revenue.where(F.col("revenue_date").isNotNull()))
 
 
 def customer_month_revenue(customers: DataFrame, revenue: DataFrame) -> DataFrame:
@@ -113,11 +126,16 @@ def customer_month_revenue(customers: DataFrame, revenue: DataFrame) -> DataFram
     and ``monthly_revenue`` = sum of non-NULL amounts.  A customer without a
     signup date has one row with NULL cohort and age.
     """
-    # Dated rows are already one per customer and age; rows of unknown age (no
-    # signup or no revenue date) fall together here.
-    return (_timeline(customers, revenue)
-            .groupBy("customer_id", "cohort_month", "months_since_signup")
-            .agg(F.sum("monthly_revenue").cast(MONEY).alias("monthly_revenue")))
+    # With a signup date the joined rows are already one per customer and age.  Without
+    # one, the earliest row stands for all of the customer's months.  The join leaves
+    # rows in order of customer, so a window holds one customer at a time, where
+    # grouping would hold all customer-months of a partition in memory.
+    months, customer = _joined_months(customers, revenue), Window.partitionBy("customer_id")
+    dated = F.col("signup_date").isNotNull()
+    return _timeline(months.withColumn("_first", F.min("revenue_date").over(customer))
+                     .withColumn("_total", F.sum("revenue").over(customer))
+                     .where(dated | F.col("revenue_date").eqNullSafe(F.col("_first")))
+                     .withColumn("revenue", F.when(dated, F.col("revenue")).otherwise(F.col("_total"))))
 
 
 # The same grains as SQL over the stored tables, for cross-checking in DuckDB.

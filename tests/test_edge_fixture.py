@@ -171,3 +171,18 @@ def test_mrr_bridge_law(spark, small_dir):
         moved = (row.new_mrr + row.reactivation_mrr + row.expansion_mrr
                  - row.contraction_mrr - row.churned_mrr)
         assert row.mrr - row.previous_mrr == moved, row
+
+
+def test_months_of_unknown_age_are_one_row_per_customer(spark):
+    day, month = dt.date(2024, 1, 15), dt.date(2024, 2, 1)
+    customers = spark.createDataFrame(
+        [(k, signup, "basic", None, None, None) for k, signup in ((1, day), (2, None), (3, None))], CUSTOMERS_SCHEMA)
+    ledger = spark.createDataFrame(
+        [(k, None, customer, date, None, None, amount and D(amount)) for k, (customer, date, amount) in enumerate([
+            (1, None, 1), (1, None, 2), (1, month, 4), (2, None, 8), (2, month, 16),
+            (2, dt.date(2024, 3, 1), None), (2, dt.date(2024, 4, 1), 32), (3, None, None)])], REVENUE_SCHEMA)
+    start = dt.date(2024, 1, 1)
+    rows = {tuple(row) for row in grain.customer_month_revenue(customers, ledger).collect()}
+    assert rows == {(1, start, None, D(3)), (1, start, 1, D(4)), (2, None, None, D(56)), (3, None, None, None)}
+    known = grain.cohort_customer_months(customers, ledger).collect()
+    assert {tuple(row) for row in known} == {row for row in rows if row[1]} and len(known) == 2
