@@ -133,10 +133,7 @@ def retention_by_plan(customers: DataFrame, revenue: DataFrame) -> DataFrame:
     Groups are (plan_type, cohort_month); NULL plans form their own group and
     NULL cohorts are left out.
     """
-    dc = distinct_customers(customers).select("customer_id", "plan_type")
-    active = (customer_month_revenue(customers, revenue)
-              .where(F.col("cohort_month").isNotNull())
-              .join(dc, "customer_id")
+    active = (cohort_customer_months(customers, revenue, "plan_type")
               .groupBy("plan_type", *COHORT_KEYS)
               .agg(F.count(F.lit(1)).alias("active_customers")))
     sizes = _cohort_sizes(customers, "plan_type")

@@ -31,13 +31,18 @@ def test_customer_months_stay_dealt_over_all_partitions(spark, small_dir, name):
     assert "REPARTITION_BY_NUM" in _plan(getattr(metrics, name)(spark, small_dir))
 
 
-@pytest.mark.parametrize("name", ["customer_month_revenue", "cohort_revenue_retention"])
+@pytest.mark.parametrize("name", ["customer_month_revenue", "cohort_revenue_retention", "retention_by_plan"])
 def test_joined_customer_months_are_not_grouped_by_customer_again(spark, small_dir, name):
     plan = _plan(getattr(metrics, name)(spark, small_dir))
     assert "Aggregate(keys=[customer_id#" in plan
     assert not re.search(r"Aggregate\(keys=\[customer_id#\d+L?, [^\]]*cohort_month", plan)
 
 
+def test_plan_retention_joins_customers_to_their_months_once(spark, small_dir):
+    plan = _plan(metrics.retention_by_plan(spark, small_dir))
+    assert len(re.findall(r"Join \[customer_id", plan)) == 1
+
+
 def _ledger_reads(df) -> int:
     """Scans of the ledger, with joins that shuffle as those of large tables do."""
     return sum("FileScan" in line and "fact_revenue" in line for line in _plan(df).splitlines())
